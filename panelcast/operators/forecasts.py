@@ -46,8 +46,8 @@ def metric_aggregates(actual: str = "actual", prediction: str = "prediction") ->
         F.count("*").alias("n"),
         F.sqrt(mse).alias("rmse"),
         F.avg(F.abs(e)).alias("mae"),
-        F.when(F.min(a) < F.max(a), F.lit(1.0) - mse / F.var_pop(a)).alias("r2"),
-        F.avg(F.when(a != 0, F.lit(100.0) * F.abs(e / a))).alias("mape"),
+        F.when(F.min(a) < F.max(a), F.lit(1.0) - F.try_divide(mse, F.var_pop(a))).alias("r2"),
+        F.avg(F.when(a != 0, F.lit(100.0) * F.abs(F.try_divide(e, a)))).alias("mape"),
         F.count_if(a == 0).alias("n_zero_actual"),
         (F.lit(100.0) * F.avg((F.signum(a) == F.signum(p)).cast("double"))).alias("directional_accuracy"),
     ]
@@ -118,8 +118,8 @@ def volatility_clamp(df: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
         prev = F.element_at(acc, -1)
         start = F.greatest(k - F.lit(2), F.lit(1))
         recent = F.slice(acc, start, k - start + F.lit(1))
-        m = F.aggregate(recent, F.lit(0.0), lambda s, v: s + v) / F.size(recent)
-        vol = F.sqrt(F.aggregate(recent, F.lit(0.0), lambda s, v: s + (v - m) * (v - m)) / F.size(recent))
+        m = F.try_divide(F.aggregate(recent, F.lit(0.0), lambda s, v: s + v), F.size(recent))
+        vol = F.sqrt(F.try_divide(F.aggregate(recent, F.lit(0.0), lambda s, v: s + (v - m) * (v - m)), F.size(recent)))
         p = row["p"]
         new = (
             F.when(k == 0, p)

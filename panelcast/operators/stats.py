@@ -50,7 +50,7 @@ def bias_corrected_skewness(v: Column) -> Column:
     return (
         F.when(n < 3, F.lit(None).cast("double"))
         .when(F.min(v) == F.max(v), F.lit(0.0))
-        .otherwise(F.skewness(v) * F.sqrt(n * (n - F.lit(1))) / (n - F.lit(2)))
+        .otherwise(F.try_divide(F.skewness(v) * F.sqrt(n * (n - F.lit(1))), n - F.lit(2)))
     )
 
 
@@ -221,7 +221,7 @@ def equal_width_histogram(
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     vals = vals.withColumn("_w", width)
     lo, wd = F.col("_lo"), F.col("_w")
-    b0 = F.when(wd == 0, F.lit(1)).otherwise((F.floor((y - lo) / wd) + F.lit(1)).cast("int"))
+    b0 = F.when(wd == 0, F.lit(1)).otherwise((F.floor(F.try_divide(y - lo, wd)) + F.lit(1)).cast("int"))
     b1 = (
         F.when((wd > 0) & (y < lo + (b0 - F.lit(1)) * wd), b0 - F.lit(1))
         .when((wd > 0) & (y >= lo + b0 * wd), b0 + F.lit(1))

@@ -214,7 +214,7 @@ def drift_projection(spark: SparkSession, base_dir: str, horizon: int = 12) -> D
     v = F.col("L") + F.col("step") * slope
     v_prev = F.col("L") + (F.col("step") - F.lit(1)) * slope
     is_change = F.col("column_name").endswith("_mom")
-    change = F.when(v_prev == 0, F.lit(0.0)).otherwise(F.lit(100.0) * (v - v_prev) / F.abs(v_prev))
+    change = F.when(v_prev == 0, F.lit(0.0)).otherwise(F.lit(100.0) * F.try_divide(v - v_prev, F.abs(v_prev)))
     value = F.when(F.col("L").isNotNull() & F.col("E").isNotNull(), F.when(is_change, change).otherwise(v))
     return steps.select(
         "series_id", F.col("step").cast("int").alias("step"), month_end_after("last_date", F.col("step")).alias("date"),
@@ -249,7 +249,7 @@ def index_projection(spark: SparkSession, base_dir: str, horizon: int = 12) -> D
     )
     rows = rows.withColumn("level", level)
     band = F.col("sd") * F.sqrt(F.col("step") / F.lit(12.0)) / F.lit(100.0)
-    total = F.lit(100.0) * (F.max_by("level", "step").over(whole) / F.col("L") - F.lit(1.0))
+    total = F.lit(100.0) * (F.try_divide(F.max_by("level", "step").over(whole), F.col("L")) - F.lit(1.0))
     return rows.select(
         "series_id", F.col("step").cast("int").alias("step"), "date", "level",
         (F.col("level") * (F.lit(1.0) - band)).alias("lower"), (F.col("level") * (F.lit(1.0) + band)).alias("upper"),

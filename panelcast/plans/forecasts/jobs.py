@@ -120,7 +120,7 @@ def multi_horizon_metrics(spark: SparkSession, base_dir: str, horizons=(3, 6, 12
     return h.groupBy(*RUN, "horizon").agg(
         F.count("*").alias("n"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.avg(F.when(F.col("actual") != 0, F.lit(100.0) * F.abs(e / F.col("actual")))).alias("mape"),
+        F.avg(F.when(F.col("actual") != 0, F.lit(100.0) * F.abs(F.try_divide(e, F.col("actual"))))).alias("mape"),
     ).select(*RUN, F.col("horizon").cast("int").alias("horizon"), "n", "rmse", "mape")
 
 
@@ -231,9 +231,10 @@ def dynamic_weights(spark: SparkSession, base_dir: str, window: int = 3) -> Data
     long = scores.select(*group, F.inline(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("score")) for m in MEMBERS])))
     g = Window.partitionBy(*group)
     zeros = F.count_if(F.col("score") == 0).over(g)
-    inv_sum = F.sum(F.lit(1.0) / F.col("score")).over(g)
-    weight = F.when(zeros > 0, F.when(F.col("score") == 0, F.lit(1.0) / zeros).otherwise(F.lit(0.0))).otherwise(
-        (F.lit(1.0) / F.col("score")) / inv_sum
+    inv = F.try_divide(F.lit(1.0), F.col("score"))
+    inv_sum = F.sum(inv).over(g)
+    weight = F.when(zeros > 0, F.when(F.col("score") == 0, F.try_divide(F.lit(1.0), zeros)).otherwise(F.lit(0.0))).otherwise(
+        F.try_divide(inv, inv_sum)
     )
     return long.select(*group, "model", weight.alias("weight"))
 
