@@ -148,7 +148,9 @@ def pairwise_correlation(df: DataFrame, keys: Sequence[str], cols: Sequence[str]
             T.StructField("corr", T.DoubleType()),
         ]
     )
-    return df.select(*keys, *cols).groupBy(*keys).applyInPandas(
+    from panelcast.operators.parallel import spread_by_key
+
+    return spread_by_key(df.select(*keys, *cols), keys).groupBy(*keys).applyInPandas(
         lambda pdf: _pair_correlations(pdf, keys, cols), schema
     )
 

@@ -64,23 +64,25 @@ def feed_ingest_paths(spark: SparkSession, name: str) -> FeedIngestPaths:
     return FeedIngestPaths(output=f"{root}/tables", checkpoint=f"{root}/checkpoints")
 
 
-def ingest_feed_stream(spark: SparkSession, base_dir: str, name: str = "feed_ingest") -> FeedIngestPaths:
+def ingest_feed_stream(
+    spark: SparkSession, base_dir: str, name: str = "feed_ingest", sinks: tuple[str, ...] = ("cells", "latest")
+) -> FeedIngestPaths:
     """Run the streaming ingest over the feed table under ``base_dir`` until it is drained."""
     paths = feed_ingest_paths(spark, name)
-    run_feed_ingest(spark, table_path(base_dir, "feed_cells"), read_catalog(spark, base_dir), paths)
+    run_feed_ingest(spark, table_path(base_dir, "feed_cells"), read_catalog(spark, base_dir), paths, sinks=sinks)
     return paths
 
 
 def stream_feed_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest valid value per series, indicator and month, as maintained by the streaming ingest."""
-    return read_latest(spark, ingest_feed_stream(spark, base_dir))
+    return read_latest(spark, ingest_feed_stream(spark, base_dir, sinks=("latest",)))
 
 
 def stream_latest_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series and indicator, the latest month's value from the stream and its change from the month before."""
-    return fd.latest_with_previous(read_latest(spark, ingest_feed_stream(spark, base_dir)))
+    return fd.latest_with_previous(read_latest(spark, ingest_feed_stream(spark, base_dir, sinks=("latest",))))
 
 
 def stream_feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per delivery batch, cells received, placed, quarantined and without a number, from the streamed cell log."""
-    return fd.batch_quality(read_cells(spark, ingest_feed_stream(spark, base_dir)))
+    return fd.batch_quality(read_cells(spark, ingest_feed_stream(spark, base_dir, sinks=("cells",))))

@@ -1,19 +1,22 @@
 """Streaming ingest of the raw value feed.
 
-The feed is read with ``readStream`` and an explicit schema.  Two streaming
-queries share the parsing:
-
-* the *cell log* query appends every parsed cell and every quarantined cell
-  per micro-batch (no state);
-* the *latest* query keeps, in Spark's checkpointed state store, the latest
-  valid cell per series, indicator and month (a ``max_by`` aggregation in
-  update mode) and appends each micro-batch's changed keys to a change log.
-
-Both sinks are append-only and their readers are idempotent: cells are read
-once per ``cell_id`` and the latest table is the maximum per key over the
-change log.  A micro-batch that is replayed after a failure therefore never
-double counts, and a restart resumes from the checkpoint.  Nothing is ever
-deleted.
+The feed is read with ``readStream`` and an explicit schema.  One streaming
+query handles each micro-batch in ``foreachBatch``:
+
+1. repeated cells are dropped (a shuffle by ``cell_id``, which also spreads
+   the batch over the cluster before the text is parsed);
+2. indicator, month and number are parsed and checked against the catalog;
+3. three append-only sinks are written: the parsed cell log, the quarantine
+   of cells that cannot be placed, and the batch's latest valid cell per
+   series, indicator and month (a partial ``max_by`` over the batch).
+
+The latest table is the ``max_by`` over that change log.  Because ``max_by``
+over ``(received_at, cell_id)`` is associative and idempotent, the result is
+the same whatever the arrival order or batch sizes, and a micro-batch that is
+replayed after a failure changes nothing; cells are read back once per
+``cell_id``.  Offsets are checkpointed, so a stopped job resumes where it
+left off.  No state store is kept, so nothing grows with the number of keys
+ever seen, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -23,18 +26,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.feed import distinct_cells, parse_cells, quarantine_rows
+from panelcast.operators.feed import distinct_cells, latest_valid_cells, parse_cells, quarantine_rows
 from panelcast.sources.tables import FEED_SCHEMA
 
+# The cell log keeps the parsed fields; the original text goes to the quarantine only.
 CELL_COLUMNS = (
-    "cell_id", "batch_id", "series_id", "indicator", "period", "value", "received_at",
-    "indicator_norm", "month", "number", "ind_ok", "month_ok", "valid",
+    "cell_id", "batch_id", "series_id", "received_at", "indicator_norm", "month", "number", "ind_ok", "month_ok", "valid",
 )
 
 
 @dataclass(frozen=True)
 class FeedIngestPaths:
-    """Locations of one feed ingest: sinks under ``output``, stream state under ``checkpoint``."""
+    """Locations of one feed ingest: sinks under ``output``, stream offsets under ``checkpoint``."""
 
     output: str
     checkpoint: str
@@ -52,6 +55,16 @@ class FeedIngestPaths:
         return f"{self.output}/latest_changes"
 
 
+def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
+    """The folder to stream and, for a single-file table, the file name to filter on."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return source, None
+    return path.getParent().toString(), path.getName()
+
+
 def run_feed_ingest(
     spark: SparkSession,
     source: str,
@@ -59,12 +72,14 @@ def run_feed_ingest(
     paths: FeedIngestPaths,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    sinks: tuple[str, ...] = ("cells", "latest"),
 ) -> None:
-    """Run both streaming queries over the feed files at ``source`` until the input is drained.
+    """Run the streaming ingest over the feed files at ``source`` until the input is drained.
 
     ``source`` is a folder of Parquet files (new files are new arrivals) or a
     single Parquet file, which is then streamed from its folder through a
-    file-name filter.
+    file-name filter.  ``sinks`` chooses what to write: ``cells`` (cell log
+    and quarantine) and/or ``latest`` (the change log of latest values).
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
@@ -72,50 +87,24 @@ def run_feed_ingest(
     folder, name = _stream_location(spark, source)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    parsed = parse_cells(reader.parquet(folder), catalog)
-
-    def write_cells(batch: DataFrame, batch_id: int) -> None:
-        cells = batch.select(*CELL_COLUMNS).dropDuplicates(["cell_id"])
-        cells.write.mode("append").parquet(paths.cells)
-        quarantine_rows(cells).write.mode("append").parquet(paths.quarantine)
-
-    latest = (
-        parsed.where("valid")
-        .groupBy("series_id", F.col("indicator_norm").alias("indicator"), "month")
-        .agg(
-            F.max_by(
-                F.struct(F.col("number").alias("value"), F.col("received_at").alias("received_at"), F.col("cell_id").alias("cell_id")),
-                F.struct("received_at", "cell_id"),
-            ).alias("_c")
-        )
-        .select("series_id", "indicator", "month", "_c.value", "_c.received_at", "_c.cell_id")
-    )
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(paths.latest_changes)
-
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-
-    q_cells = trigger(
-        parsed.writeStream.foreachBatch(write_cells).option("checkpointLocation", f"{paths.checkpoint}/cells")
-    ).start()
-    q_latest = trigger(
-        latest.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", f"{paths.checkpoint}/latest")
-    ).start()
+    raw = reader.parquet(folder)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_cells(distinct_cells(batch), catalog).persist()
+        try:
+            if "cells" in sinks:
+                parsed.select(*CELL_COLUMNS).write.mode("append").parquet(paths.cells)
+                quarantine_rows(parsed).write.mode("append").parquet(paths.quarantine)
+            if "latest" in sinks:
+                latest_valid_cells(parsed).write.mode("append").parquet(paths.latest_changes)
+        finally:
+            parsed.unpersist()
+
+    writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{paths.checkpoint}/feed")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    query = writer.start()
     if available_now:
-        q_cells.awaitTermination()
-        q_latest.awaitTermination()
-
-
-def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
-    """The folder to stream and, for a single-file table, the file name to filter on."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(path).isDirectory():
-        return source, None
-    return path.getParent().toString(), path.getName()
+        query.awaitTermination()
 
 
 def read_cells(spark: SparkSession, paths: FeedIngestPaths) -> DataFrame:
@@ -129,7 +118,7 @@ def read_quarantine(spark: SparkSession, paths: FeedIngestPaths) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, paths: FeedIngestPaths) -> DataFrame:
-    """The latest valid cell per series, indicator and month from the change log."""
+    """The latest valid cell per series, indicator and month: the maximum over the change log."""
     changes = spark.read.parquet(paths.latest_changes)
     chosen = changes.groupBy("series_id", "indicator", "month").agg(
         F.max_by(F.struct("value", "received_at", "cell_id"), F.struct("received_at", "cell_id")).alias("_c")
