@@ -255,3 +255,16 @@ def index_projection(spark: SparkSession, base_dir: str, horizon: int = 12) -> D
         (F.col("level") * (F.lit(1.0) - band)).alias("lower"), (F.col("level") * (F.lit(1.0) + band)).alias("upper"),
         total.alias("total_change_pct"),
     )
+
+
+def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full feature table: the panel plus 227 derived columns, filled forward and backward per series.
+
+    Calendar terms (6); month-on-month and year-on-year changes of the 19
+    change indicators (38); lags 1, 2, 3, 6 and 12 (95) and 3- and 6-row
+    rolling means and volatilities (76) of every change; three interaction
+    products; first difference, rate of change and acceleration of the three
+    headline changes (9).  All windows share the series partitioning.
+    """
+    panel = load_panel(spark, base_dir, carry_cols=())
+    return feat.feature_table(panel, CHANGE_INDICATORS)
