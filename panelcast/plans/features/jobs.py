@@ -192,22 +192,48 @@ def drift_projection(spark: SparkSession, base_dir: str, horizon: int = 12) -> D
     """Every indicator and change column projected ``horizon`` months along its recent linear drift.
 
     With ``L`` the last value and ``E`` the value 11 rows earlier (both after
-    filling), ``v_h = L + h·(L − E)/12``; change columns give the percent
-    change of the projected path, 0 from a zero base.
+    filling forward, then backward), ``v_h = L + h·(L − E)/12``; change
+    columns give the percent change of the projected path, 0 from a zero base.
+
+    Only two filled values per series and column are needed, so they are read
+    off with one series-level aggregate instead of filling every row: ``L`` is
+    the last non-null value, ``E`` the last non-null value at or before row
+    ``n − 11``, else the first non-null value.  The aggregate reuses the
+    partitioning of the change windows.
     """
     panel = load_panel(spark, base_dir, carry_cols=())
     moms = [f"{c}_mom" for c in CHANGE_INDICATORS]
     cols = list(INDICATORS) + moms
     df = feat.with_changes(panel, CHANGE_INDICATORS)
-    df = feat.fill_forward_backward(df.select("series_id", "date", *cols), cols)
     w = feat.ordered_window()
-    last = df.select(
-        "series_id", "date", F.lead("date", 1).over(w).isNull().alias("_is_last"),
-        *[F.struct(F.col(c).alias("L"), F.lag(c, 11).over(w).alias("E")).alias(c) for c in cols],
-    ).where("_is_last")
-    long = last.select(
-        "series_id", F.col("date").alias("last_date"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}.L").alias("L"), F.col(f"{c}.E").alias("E")) for c in cols])),
+    df = df.select(
+        "series_id", "date", *cols,
+        F.row_number().over(w).alias("_r"), F.count("*").over(feat.Window.partitionBy("series_id")).alias("_n"),
+    )
+    early = F.col("_r") <= F.col("_n") - F.lit(11)
+    aggs = [F.max("date").alias("last_date"), F.first("_n").alias("_n")]
+    for c in cols:
+        present = F.col(c).isNotNull()
+        aggs += [
+            F.max_by(F.col(c), F.when(present, F.col("date"))).alias(f"{c}__last"),
+            F.min_by(F.col(c), F.when(present, F.col("date"))).alias(f"{c}__first"),
+            F.max_by(F.col(c), F.when(present & early, F.col("date"))).alias(f"{c}__early"),
+        ]
+    ends = df.groupBy("series_id").agg(*aggs)
+    long = ends.select(
+        "series_id", "last_date", "_n",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.coalesce(F.col(f"{c}__last"), F.col(f"{c}__first")).alias("L"),
+                        F.coalesce(F.col(f"{c}__early"), F.col(f"{c}__first")).alias("E"),
+                    )
+                    for c in cols
+                ]
+            )
+        ),
     )
     steps = long.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     slope = (F.col("L") - F.col("E")) / F.lit(12.0)
@@ -215,7 +241,8 @@ def drift_projection(spark: SparkSession, base_dir: str, horizon: int = 12) -> D
     v_prev = F.col("L") + (F.col("step") - F.lit(1)) * slope
     is_change = F.col("column_name").endswith("_mom")
     change = F.when(v_prev == 0, F.lit(0.0)).otherwise(F.lit(100.0) * F.try_divide(v - v_prev, F.abs(v_prev)))
-    value = F.when(F.col("L").isNotNull() & F.col("E").isNotNull(), F.when(is_change, change).otherwise(v))
+    defined = F.col("L").isNotNull() & F.col("E").isNotNull() & (F.col("_n") >= 12)
+    value = F.when(defined, F.when(is_change, change).otherwise(v))
     return steps.select(
         "series_id", F.col("step").cast("int").alias("step"), month_end_after("last_date", F.col("step")).alias("date"),
         "column_name", value.alias("value"),
