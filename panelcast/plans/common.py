@@ -26,15 +26,26 @@ def load_panel(
 FORECAST_KEY = ("series_id", "model", "target", "origin", "step")
 
 
-def load_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_forecasts(spark: SparkSession, base_dir: str, where=None) -> DataFrame:
     """Member forecasts with exact repeated rows counted once.
 
     Rows that share the forecast key are copies, so one row per key is kept
     with a grouped ``any_value``: a partial aggregate that collapses copies
-    before the shuffle.
+    before the shuffle.  A row filter ``where`` is applied before that
+    (copies agree on every column, so this is the same as filtering after),
+    which lets Parquet skip data and shrinks the shuffle.
     """
     from pyspark.sql import functions as F
 
     fc = read_forecasts(spark, base_dir)
+    if where is not None:
+        fc = fc.where(where)
     rest = [c for c in fc.columns if c not in FORECAST_KEY]
     return fc.groupBy(*FORECAST_KEY).agg(*[F.any_value(c).alias(c) for c in rest])
+
+
+def scored_filter():
+    """Rows with both an actual and a prediction."""
+    from pyspark.sql import functions as F
+
+    return F.col("actual").isNotNull() & F.col("prediction").isNotNull()

@@ -10,7 +10,7 @@ from panelcast.catalog import FORECAST_MODELS, MEMBERS, PIPELINE_WEIGHTS, TARGET
 from panelcast.operators import forecasts as fc
 from panelcast.operators import features as feat
 from panelcast.operators.quantiles import exact_group_quantiles
-from panelcast.plans.common import load_forecasts, load_panel
+from panelcast.plans.common import load_forecasts, load_panel, scored_filter
 from panelcast.session import output_folder
 from panelcast.sources import read_csv_export, write_csv_export
 
@@ -22,7 +22,7 @@ FUTURE_ORIGIN = "2025-12-01"
 
 def forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error, absolute error and absolute percentage error of every scored forecast row."""
-    df = fc.scored(load_forecasts(spark, base_dir))
+    df = load_forecasts(spark, base_dir, scored_filter())
     return df.select(*RUN, "step", "target_date", "actual", "prediction", *[v.alias(k) for k, v in fc.error_columns().items()])
 
 
@@ -47,7 +47,7 @@ def align_actuals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout accuracy of every run: RMSE, MAE, R², MAPE and directional accuracy."""
-    return fc.scored(load_forecasts(spark, base_dir)).groupBy(*RUN).agg(*fc.metric_aggregates())
+    return load_forecasts(spark, base_dir, scored_filter()).groupBy(*RUN).agg(*fc.metric_aggregates())
 
 
 METRIC_DIRECTIONS = {"rmse": "asc", "mae": "asc", "r2": "desc", "mape": "asc", "directional_accuracy": "desc"}
@@ -77,8 +77,9 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def interval_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of actuals inside each run's intervals (bounds included) and the mean width."""
-    f = load_forecasts(spark, base_dir)
-    complete = f.where(F.col("actual").isNotNull() & F.col("lower").isNotNull() & F.col("upper").isNotNull())
+    complete = load_forecasts(
+        spark, base_dir, F.col("actual").isNotNull() & F.col("lower").isNotNull() & F.col("upper").isNotNull()
+    )
     return complete.groupBy(*RUN).agg(
         F.count("*").alias("n"),
         (F.lit(100.0) * F.avg(F.col("actual").between(F.col("lower"), F.col("upper")).cast("double"))).alias("coverage_pct"),
@@ -93,7 +94,7 @@ def error_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     large: quartiles come from the distributed exact-quantile operator, and
     the rest are algebraic aggregates.
     """
-    e = fc.scored(load_forecasts(spark, base_dir)).select("model", "target", (F.col("actual") - F.col("prediction")).alias("e"))
+    e = load_forecasts(spark, base_dir, scored_filter()).select("model", "target", (F.col("actual") - F.col("prediction")).alias("e"))
     keys = ["model", "target"]
     q = exact_group_quantiles(e, keys, "e", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = q.withColumns(
@@ -113,7 +114,7 @@ def error_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def multi_horizon_metrics(spark: SparkSession, base_dir: str, horizons=(3, 6, 12)) -> DataFrame:
     """RMSE and MAPE over the last 3, 6 and 12 scored steps of each run."""
-    s = fc.scored(load_forecasts(spark, base_dir))
+    s = load_forecasts(spark, base_dir, scored_filter())
     s = s.withColumn("_back", F.row_number().over(Window.partitionBy(*RUN).orderBy(F.col("step").desc())))
     h = s.withColumn("horizon", F.explode(F.array(*[F.lit(x) for x in horizons]))).where(F.col("_back") <= F.col("horizon"))
     e = F.col("actual") - F.col("prediction")
@@ -256,7 +257,8 @@ def step_clamp(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def residual_interval(spark: SparkSession, base_dir: str, fit_origin: str = HOLDOUT_ORIGIN, future_origin: str = FUTURE_ORIGIN) -> DataFrame:
     """Constant-width bands for future forecasts from the spread of holdout residuals per series, model and target."""
-    f = load_forecasts(spark, base_dir)
+    origins = F.col("origin").isin(F.lit(fit_origin).cast("date"), F.lit(future_origin).cast("date"))
+    f = load_forecasts(spark, base_dir, origins)
     keys = ["series_id", "model", "target"]
     fit = (F.col("origin") == F.lit(fit_origin).cast("date")) & F.col("actual").isNotNull() & F.col("prediction").isNotNull()
     sigma = F.stddev_pop(F.when(fit, F.col("actual") - F.col("prediction"))).over(Window.partitionBy(*keys))
