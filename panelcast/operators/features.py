@@ -194,3 +194,36 @@ def feature_table(
     fill_cols = [c for c in step2.columns if c not in set(keys) | {order}]
     num_cols = [c for c in fill_cols if dict(step2.dtypes)[c] in ("double", "int", "bigint")]
     return fill_forward_backward(step2, num_cols, keys, order)
+
+
+def grouped_feature_table(
+    df: DataFrame,
+    target: str,
+    price: Sequence[str],
+    monetary: Sequence[str],
+    keys: Sequence[str] = KEYS,
+    order: str = "date",
+    lags: Sequence[int] = (1, 2, 3, 6, 12),
+    widths: Sequence[int] = (3, 6),
+    fill: bool = True,
+) -> DataFrame:
+    """The feature recipe for input that already carries change columns.
+
+    Calendar terms; lags of the price and monetary groups; rolling mean and
+    volatility of the target and the price group; the interaction products;
+    first difference, rate of change and acceleration of the price group;
+    then every numeric column filled forward and backward within its series.
+    With four price and four monetary columns this adds 81 columns.
+    """
+    base = df.withColumns(calendar_columns(order, with_quarter_terms=True))
+    layer = {}
+    layer.update(lag_columns(list(price) + list(monetary), lags, keys, order))
+    layer.update(rolling_columns([target, *price], widths, keys, order))
+    layer.update(interaction_columns(base))
+    layer.update(technical_columns(price, keys, order))
+    out = base.withColumns(layer)
+    if not fill:
+        return out
+    types = dict(out.dtypes)
+    num = [c for c in out.columns if c not in set(keys) | {order} and types[c] in ("double", "int", "bigint")]
+    return fill_forward_backward(out, num, keys, order)

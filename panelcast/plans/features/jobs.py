@@ -295,3 +295,31 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     panel = load_panel(spark, base_dir, carry_cols=())
     return feat.feature_table(panel, CHANGE_INDICATORS)
+
+
+def feature_table_grouped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The grouped feature recipe on the panel's changes: 81 derived columns, filled per series."""
+    from panelcast.catalog import MONETARY_FEATURES, PRICE_FEATURES
+
+    levels = ["overall_index"] + [c[: -len("_mom")] for c in PRICE_FEATURES + MONETARY_FEATURES if c.endswith("_mom")]
+    panel = load_panel(spark, base_dir, value_cols=levels + ["policy_rate"], carry_cols=())
+    df = feat.with_changes(panel, levels)
+    inputs = [TARGET, *PRICE_FEATURES, *MONETARY_FEATURES]
+    df = df.select("series_id", "date", *inputs)
+    return feat.grouped_feature_table(df, TARGET, PRICE_FEATURES, MONETARY_FEATURES)
+
+
+def feature_table_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full feature table written as a CSV table with a header and read back with its schema.
+
+    The export replaces an earlier one in a fresh output folder; doubles are
+    written in their shortest exact form, so the read-back values are equal.
+    """
+    from panelcast.session import output_folder
+    from panelcast.sources import write_csv_export
+    from panelcast.sources.tables import read_series_csv
+
+    table = build_feature_table(spark, base_dir)
+    path = output_folder(spark, "feature_table")
+    write_csv_export(table, path)
+    return read_series_csv(spark, path, table.schema)

@@ -100,3 +100,26 @@ def read_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fixed indicator catalog (one row per indicator column)."""
     return read_table(spark, base_dir, "indicator_catalog")
+
+
+def read_series_csv(spark: SparkSession, path: str, schema: T.StructType, date_col: str = "date", date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """A raw or processed indicator CSV with a header, read with an explicit schema.
+
+    The date column is read as text and parsed with ``date_format``; a
+    malformed line fails the read rather than being silently dropped.
+    """
+    text_schema = T.StructType(
+        [T.StructField(f.name, T.StringType() if f.name == date_col else f.dataType, f.nullable) for f in schema.fields]
+    )
+    from pyspark.sql import functions as F
+
+    df = spark.read.schema(text_schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    return df.withColumn(date_col, F.to_date(F.col(date_col), date_format))
+
+
+def read_series_table(spark: SparkSession, primary: str, fallback: str, schema: T.StructType) -> DataFrame:
+    """Read the processed table at ``primary``, or the raw one at ``fallback`` when the first is absent."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(primary)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return read_series_csv(spark, primary if fs.exists(p) else fallback, schema)
