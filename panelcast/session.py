@@ -36,35 +36,35 @@ def build_session(
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs: the session's ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write under it.  It must be
-    set on the session (a shared file system on a cluster); a missing setting
-    is an error rather than a silent fall-back to a machine-local folder.
+    Spark applies that setting to the context's checkpoint directory itself.
+    When it is absent and the session runs in local mode, a new temporary
+    folder is made once per application and set as the context's checkpoint
+    directory; on a cluster the setting is required, since a machine-local
+    folder would not be shared by the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        import tempfile
 
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="panelcast-")
+        sc.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
-def output_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's output tables under the shared checkpoint root.
 
-    If the session names no ``spark.checkpoint.dir`` and runs in local mode,
-    a new temporary folder is made and set as the checkpoint root; on a
-    cluster the setting is required.
-    """
-    import tempfile
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's output tables under the shared checkpoint root."""
     import uuid
 
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-        root = tempfile.mkdtemp(prefix="panelcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
