@@ -171,3 +171,33 @@ def step_clamp(df: DataFrame, start: str = "start", down: float = 1.0, up: float
 
 def run_window(run: Sequence[str] = RUN) -> Window:
     return Window.partitionBy(*run)
+
+
+def align_by_position(
+    forecasts: DataFrame,
+    actuals: DataFrame,
+    keys: Sequence[str] = ("series_id", "target"),
+    run: Sequence[str] = RUN,
+    order: str = "date",
+    value: str = "value",
+) -> DataFrame:
+    """Pair step ``s`` of a run with the ``s``-th of the last ``h`` actual rows of its series (``h`` = run length).
+
+    This is the positional pairing some dashboards use, kept as an opt-in
+    alternative to pairing by calendar month: a run of ``h`` steps is scored
+    against the ``h`` latest actual rows, whatever their dates.  Rows are
+    numbered per key with a window; both sides are then equi-joined on the key
+    and the position.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(order)
+    numbered = actuals.select(
+        *keys, order, F.col(value).alias("positional_actual"),
+        F.row_number().over(w).alias("_pos"), F.count("*").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    counts = numbered.groupBy(*keys).agg(F.first("_n").alias("_n"))
+    h = F.max("step").over(Window.partitionBy(*run))
+    f = forecasts.withColumn("_h", h).join(counts, keys, "left")
+    f = f.withColumn("_pos", F.col("_n") - F.col("_h") + F.col("step"))
+    out = f.join(numbered.drop("_n"), keys + ["_pos"], "left")
+    return out.drop("_h", "_n", "_pos").withColumnRenamed(order, "actual_date")

@@ -15,11 +15,17 @@ def build_session(
     app_name: str = "panelcast",
     shuffle_partitions: int = 8,
     extra_conf: dict[str, str] | None = None,
+    driver_memory: str = "16g",
 ) -> SparkSession:
-    """A session with adaptive execution on, UTC time and no web UI."""
+    """A session with adaptive execution on, UTC time and no web UI.
+
+    In local mode the driver JVM is the only executor, so its heap is what the
+    tree learners' per-task aggregation buffers share.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

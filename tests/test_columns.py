@@ -63,3 +63,24 @@ def test_feature_recipes_add_their_columns(spark, root):
     assert len([c for c in full.columns if c.endswith("_mom")]) == len(CHANGE_INDICATORS)
     grouped = features.feature_table_grouped(spark, base)
     assert len(grouped.columns) == 2 + 9 + 81
+
+
+def test_positional_alignment(spark):
+    from panelcast.operators.forecasts import align_by_position
+
+    actual = spark.createDataFrame(
+        pd.DataFrame(
+            {
+                "series_id": ["A"] * 5,
+                "target": ["t"] * 5,
+                "date": [dt.date(2020, m, 1) for m in range(1, 6)],
+                "value": [1.0, 2.0, 3.0, 4.0, 5.0],
+            }
+        )
+    )
+    fc = spark.createDataFrame(
+        pd.DataFrame({"series_id": ["A"] * 2, "model": ["m"] * 2, "target": ["t"] * 2, "origin": [dt.date(2020, 5, 1)] * 2, "step": [1, 2]})
+    )
+    out = align_by_position(fc, actual).toPandas().sort_values("step")
+    # A two-step run is scored against the two latest actual rows.
+    assert out["positional_actual"].tolist() == [4.0, 5.0]
