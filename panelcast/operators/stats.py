@@ -19,8 +19,14 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 
 def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str = "indicator", value: str = "value") -> DataFrame:
-    """Unpivot ``cols`` into ``name, value`` rows; NULL values are kept."""
-    return df.unpivot(list(keys), list(cols), name, value)
+    """Unpivot ``cols`` into ``name, value`` rows; NULL values are kept.
+
+    Written as a generator (``inline`` of one struct per column), which keeps
+    the input's partitioning: a long table built from series-partitioned rows
+    can be grouped by series and column without another shuffle.
+    """
+    structs = [F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value)) for c in cols]
+    return df.select(*keys, F.inline(F.array(*structs)))
 
 
 def describe(
