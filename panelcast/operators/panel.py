@@ -47,7 +47,9 @@ def latest_release_panel(
     order = F.struct(*[F.col(c) for c in order_cols])
     aggs = [F.max_by(payload, order).alias("_chosen")]
     if count_releases:
-        aggs.append(F.count_distinct("record_id").cast("int").alias("n_releases"))
+        # Copies share their record_id, so the set holds one id per distinct
+        # release however many copies a key has; it stays in the same aggregate.
+        aggs.append(F.size(F.collect_set("record_id")).cast("int").alias("n_releases"))
     out = raw.groupBy(*keys, date_col).agg(*aggs)
     cols = [F.col(k) for k in keys] + [F.col(date_col)]
     cols += [F.col(f"_chosen.{c}").alias(c) for c in carry]
