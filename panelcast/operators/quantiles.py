@@ -31,11 +31,14 @@ def exact_group_quantiles(
     accuracy: int = 100000,
     margin: float = 5e-4,
     small_group: int = 20000,
+    nearest_rank: bool = False,
 ) -> DataFrame:
     """One row per group with the exact quantiles ``probs`` of ``value`` (NULLs skipped).
 
     Quantile ``q`` interpolates linearly between the order statistics at
-    zero-based ranks ``floor(q·(n−1))`` and ``ceil(q·(n−1))``.
+    zero-based ranks ``floor(q·(n−1))`` and ``ceil(q·(n−1))``; with
+    ``nearest_rank`` it is the order statistic at the nearest rank, always one
+    of the values and within half a rank of ``q·(n−1)``.
 
     The band of quantile ``q`` runs between the sketch values at ``q ∓ margin``;
     ``margin·n`` must exceed the sketch's rank error ``n/accuracy`` plus one
@@ -104,6 +107,9 @@ def exact_group_quantiles(
     out = []
     for i, (p, name) in enumerate(zip(probs, names)):
         pos = F.lit(float(p)) * (n - F.lit(1))
+        if nearest_rank:
+            out.append(value_at(i, F.round(pos)).alias(name))
+            continue
         k_lo, k_hi = F.floor(pos), F.ceil(pos)
         lo_v, hi_v = value_at(i, k_lo), value_at(i, k_hi)
         out.append((lo_v + (pos - k_lo) * (hi_v - lo_v)).alias(name))

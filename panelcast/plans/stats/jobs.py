@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.catalog import CHANGE_INDICATORS, INDICATORS, TARGET
 from panelcast.operators import features as feat
 from panelcast.operators import stats
+from panelcast.operators.quantiles import exact_group_quantiles
 from panelcast.plans.common import load_panel
 
 KEYS = ["series_id"]
@@ -26,9 +27,21 @@ def describe_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_describe_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """As :func:`describe_series` with sketch quartiles, for very large panels."""
+    """Exact count, mean, deviation and range with quartiles that are values of the data.
+
+    Each quartile is the order statistic at the rank nearest ``q·(n−1)``,
+    found with the distributed quantile operator (a sketch band, then the
+    values inside it), so it is one of the values, within half a rank of the
+    exact position, and no group is gathered whole when groups are large.
+    """
     long = stats.to_long(load_panel(spark, base_dir, carry_cols=()), KEYS, INDICATORS)
-    return stats.describe(long, KEYS + ["indicator"], exact=False)
+    keys = KEYS + ["indicator"]
+    v = F.col("value")
+    exact = long.groupBy(*keys).agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
+    )
+    q = exact_group_quantiles(long, keys, "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], nearest_rank=True)
+    return exact.join(q, keys, "left").select(*keys, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def summary_moments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,14 +101,19 @@ def box_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def approx_cross_section_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Per month, the cross-sectional 10th, 50th and 90th percentiles of the headline change."""
+def approx_cross_section_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, the cross-sectional 10th, 50th and 90th percentiles of the headline change.
+
+    A month pools every series, so its group grows with the panel: the
+    percentiles are nearest-rank order statistics from the distributed
+    quantile operator (sketch band, then the values inside it), and the
+    count and mean are algebraic aggregates.
+    """
     y = F.col(TARGET)
     df = panel_changes(spark, base_dir).where(y.isNotNull())
-    agg = df.groupBy("date").agg(
-        F.count(y).alias("n"), F.avg(y).alias("mean"), F.percentile_approx(y, [0.1, 0.5, 0.9], accuracy).alias("_p")
-    )
-    return agg.select("date", "n", "mean", *[F.col("_p")[i].alias(n) for i, n in enumerate(("p10", "p50", "p90"))])
+    agg = df.groupBy("date").agg(F.count(y).alias("n"), F.avg(y).alias("mean"))
+    q = exact_group_quantiles(df, ["date"], TARGET, [0.1, 0.5, 0.9], ["p10", "p50", "p90"], nearest_rank=True)
+    return agg.join(q, "date", "left").select("date", "n", "mean", "p10", "p50", "p90")
 
 
 def mom_seasonal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
