@@ -29,19 +29,29 @@ def describe_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_describe_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact count, mean, deviation and range with quartiles that are values of the data.
 
-    Each quartile is the order statistic at the rank nearest ``q·(n−1)``,
-    found with the distributed quantile operator (a sketch band, then the
-    values inside it), so it is one of the values, within half a rank of the
-    exact position, and no group is gathered whole when groups are large.
+    Each quartile is the order statistic at the rank nearest ``q·(n−1)``: one
+    of the values, within half a rank of the exact position.  A group is one
+    series and indicator, bounded by the month span, so its sorted values fit
+    one aggregation buffer and everything comes from a single aggregate.
+    Pooled groups that grow with the panel use the distributed quantile
+    operator instead (see :func:`approx_cross_section_quantiles`).
     """
     long = stats.to_long(load_panel(spark, base_dir, carry_cols=()), KEYS, INDICATORS)
     keys = KEYS + ["indicator"]
     v = F.col("value")
-    exact = long.groupBy(*keys).agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
+    agg = long.groupBy(*keys).agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+        F.max(v).alias("max"), F.array_sort(F.collect_list(v)).alias("_sorted"),
+    )
+    n = F.size("_sorted")
+
+    def nearest(q: float):
+        return F.when(n > 0, F.element_at("_sorted", (F.round(F.lit(q) * (n - F.lit(1))) + F.lit(1)).cast("int")))
+
+    return agg.select(
+        *keys, "count", "mean", "std", "min",
+        nearest(0.25).alias("q25"), nearest(0.5).alias("q50"), nearest(0.75).alias("q75"), "max",
     )
-    q = exact_group_quantiles(long, keys, "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], nearest_rank=True)
-    return exact.join(q, keys, "left").select(*keys, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def summary_moments(spark: SparkSession, base_dir: str) -> DataFrame:
