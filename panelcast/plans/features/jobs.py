@@ -208,7 +208,7 @@ def drift_projection(spark: SparkSession, base_dir: str, horizon: int = 12) -> D
     w = feat.ordered_window()
     df = df.select(
         "series_id", "date", *cols,
-        F.row_number().over(w).alias("_r"), F.count("*").over(feat.Window.partitionBy("series_id")).alias("_n"),
+        F.row_number().over(w).alias("_r"), F.count("*").over(Window.partitionBy("series_id")).alias("_n"),
     )
     early = F.col("_r") <= F.col("_n") - F.lit(11)
     aggs = [F.max("date").alias("last_date"), F.first("_n").alias("_n")]
