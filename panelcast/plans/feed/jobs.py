@@ -30,14 +30,13 @@ def coerce_feed_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarantine table of the feed ingest, written to a fresh folder and read back."""
     path = f"{output_folder(spark, 'feed_quarantine')}/quarantine"
-    write_table(fd.quarantine_rows(parsed_cells(spark, base_dir)), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(fd.quarantine_rows(parsed_cells(spark, base_dir)), path))
 
 
 def apply_feed_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the feed's latest valid values into the panel, cell by cell; the later arrival wins.
 
-    The merged table is written (replacing a previous run's) and read back.
+    The merged table is written as a new table version and read back.
     """
     panel = load_panel(spark, base_dir, carry_cols=("released_at",))
     panel_cells = panel.unpivot(["series_id", "date", "released_at"], list(INDICATORS), "indicator", "value")
@@ -55,8 +54,7 @@ def apply_feed_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(feed_wins, F.col("received_at")).otherwise(F.col("released_at")).alias("updated_at"),
     )
     path = f"{output_folder(spark, 'panel_corrections')}/panel_cells"
-    write_table(out, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(out, path))
 
 
 def feed_ingest_paths(spark: SparkSession, name: str) -> FeedIngestPaths:

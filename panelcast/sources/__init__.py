@@ -11,19 +11,21 @@ from panelcast.sources.tables import (
     read_indicator_months,
     read_table,
 )
-from panelcast.sources.sinks import read_csv_export, write_csv_export, write_table
+from panelcast.sources.sinks import latest_version, read_csv_export, read_table_version, write_csv_export, write_table
 
 __all__ = [
     "CATALOG_SCHEMA",
     "FEED_SCHEMA",
     "FORECAST_SCHEMA",
     "MONTHS_SCHEMA",
+    "latest_version",
     "read_catalog",
     "read_csv_export",
     "read_feed_cells",
     "read_forecasts",
     "read_indicator_months",
     "read_table",
+    "read_table_version",
     "write_csv_export",
     "write_table",
 ]

@@ -52,3 +52,28 @@ def test_adding_a_series_changes_no_other_series(spark, root, tmp_path):
     before = _frame(features.rolling_volatility_12(spark, base), keys)
     after = _frame(features.rolling_volatility_12(spark, out).where(F.col("series_id") != "ZZZ-9999999"), keys)
     pd.testing.assert_frame_equal(before, after)
+
+
+def test_validate_panel_fails_without_required_columns(spark, root, tmp_path):
+    import pytest
+
+    from panelcast.operators.quality import MissingColumnsError
+    from panelcast.plans.panel import jobs as panel_jobs
+
+    base = f"{root}/sf0.001"
+    out = str(tmp_path)
+    read_indicator_months(spark, base).drop("policy_rate").write.parquet(f"{out}/indicator_months.parquet")
+    with pytest.raises(MissingColumnsError):
+        panel_jobs.validate_panel(spark, out)
+
+
+def test_panel_ingest_rerun_gives_the_same_table(spark, root, tmp_path):
+    from panelcast.plans.panel import jobs as panel_jobs
+
+    base = f"{root}/odd"
+    target = str(tmp_path / "panel")
+    keys = ["series_id", "date"]
+    first = _frame(panel_jobs.write_indicator_panel(spark, base, target), keys)
+    second = _frame(panel_jobs.write_indicator_panel(spark, base, target), keys)
+    pd.testing.assert_frame_equal(first, second)
+    assert not first.duplicated(keys).any()
