@@ -56,10 +56,17 @@ def fill_forward_backward_expr(c: str, keys: Sequence[str] = KEYS, order: str =
 
 
 def fill_forward_backward(
-    df: DataFrame, cols: Iterable[str], keys: Sequence[str] = KEYS, order: str = "date"
+    df: DataFrame, cols: Iterable[str], keys: Sequence[str] = KEYS, order: str = "date", backward: bool = True
 ) -> DataFrame:
-    """Fill gaps of ``cols`` within each series: forward first, then leading gaps backward."""
+    """Fill gaps of ``cols`` within each series: forward first, then leading gaps backward.
+
+    With ``backward=False`` only the forward fill is applied, so no row takes
+    a value from a later month (leading gaps stay NULL); evaluation code that
+    must not see the future uses this form.
+    """
     cols = list(cols)
+    if not backward:
+        return df.withColumns({c: forward_filled(c, keys, order) for c in cols})
     return df.withColumns({c: fill_forward_backward_expr(c, keys, order) for c in cols})
 
 

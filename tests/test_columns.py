@@ -84,3 +84,16 @@ def test_positional_alignment(spark):
     out = align_by_position(fc, actual).toPandas().sort_values("step")
     # A two-step run is scored against the two latest actual rows.
     assert out["positional_actual"].tolist() == [4.0, 5.0]
+
+
+def test_forward_only_fill_takes_nothing_from_later_rows(spark):
+    from panelcast.operators.features import fill_forward_backward
+
+    pdf = pd.DataFrame(
+        {"series_id": ["A"] * 4, "date": [dt.date(2020, m, 1) for m in range(1, 5)], "x": [None, 2.0, None, 4.0]}
+    )
+    df = spark.createDataFrame(pdf)
+    both = fill_forward_backward(df, ["x"]).toPandas().sort_values("date")["x"].tolist()
+    fwd = fill_forward_backward(df, ["x"], backward=False).toPandas().sort_values("date")["x"].tolist()
+    assert both == [2.0, 2.0, 2.0, 4.0]
+    assert pd.isna(fwd[0]) and fwd[1:] == [2.0, 2.0, 4.0]
