@@ -15,7 +15,6 @@ from panelcast.functions.expressions import calendar_columns, month_end_after
 from panelcast.operators import features as feat
 from panelcast.operators.scaling import robust_scale_columns
 from panelcast.plans.common import load_panel
-from panelcast.plans.panel.jobs import future_steps, last_dates
 from panelcast.sources import read_catalog
 
 KEYS = ["series_id"]
@@ -177,14 +176,27 @@ def dashboard_overview(spark: SparkSession, base_dir: str, start: str = "2020-01
 
 
 def seasonal_lookup(spark: SparkSession, base_dir: str, horizon: int = 12) -> DataFrame:
-    """The series' calendar-month mean and deviation of the headline change on its future month-end dates."""
+    """The series' calendar-month mean and deviation of the headline change on its future month-end dates.
+
+    One aggregate per series (reusing the series partitioning of the change
+    windows) gives the last date and the twelve calendar-month means and
+    deviations; each future step reads its month's pair.
+    """
     df = _with_moms(spark, base_dir, ["overall_index"])
-    hist = df.groupBy("series_id", F.month("date").alias("month")).agg(
-        F.avg(TARGET).alias("hist_mean"), F.stddev_samp(TARGET).alias("hist_std")
+    y = F.col(TARGET)
+    month = F.month("date")
+    per_series = df.groupBy("series_id").agg(
+        F.max("date").alias("last_date"),
+        F.array(*[F.avg(F.when(month == k, y)) for k in range(1, 13)]).alias("_mean"),
+        F.array(*[F.stddev_samp(F.when(month == k, y)) for k in range(1, 13)]).alias("_std"),
+    )
+    future = per_series.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
+        "date", month_end_after("last_date", F.col("step"))
     )
-    future = future_steps(last_dates(spark, base_dir), horizon).withColumn("month", F.month("date"))
-    return future.join(hist, ["series_id", "month"], "left").select(
-        "series_id", F.col("step").cast("int").alias("step"), "date", "month", "hist_mean", "hist_std"
+    m = F.month("date")
+    return future.select(
+        "series_id", F.col("step").cast("int").alias("step"), "date", m.alias("month"),
+        F.element_at("_mean", m).alias("hist_mean"), F.element_at("_std", m).alias("hist_std"),
     )
 
 
@@ -253,21 +265,26 @@ def index_projection(spark: SparkSession, base_dir: str, horizon: int = 12) -> D
     """The headline index a year ahead from its mean and calendar-month changes, with a widening band.
 
     ``level_h = L·Π(1 + (m + mm(month_j))/100)`` over the future months up to
-    ``h``; a month without history makes that and later levels NULL.  The
-    product is a running window ``product`` over the steps.
+    ``h``; a month without history makes that and later levels NULL.  One
+    aggregate per series (it reuses the series partitioning of the change
+    windows) gives the last level, the mean and deviation of the changes and
+    the twelve calendar-month means; the future steps are generated from that
+    row and the product is a running window ``product`` over the steps.
     """
     df = _with_moms(spark, base_dir, ["overall_index"])
     y = F.col(TARGET)
+    month = F.month("date")
     per_series = df.groupBy("series_id").agg(
         F.max_by("overall_index", F.when(F.col("overall_index").isNotNull(), F.col("date"))).alias("L"),
         F.avg(y).alias("m"),
         F.stddev_samp(y).alias("sd"),
         F.max("date").alias("last_date"),
+        F.array(*[F.avg(F.when(month == k, y)) for k in range(1, 13)]).alias("_mm"),
+    )
+    rows = per_series.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
+        "date", month_end_after("last_date", F.col("step"))
     )
-    month_means = df.groupBy("series_id", F.month("date").alias("month")).agg(F.avg(y).alias("mm"))
-    future = future_steps(per_series.select("series_id", "last_date"), horizon).withColumn("month", F.month("date"))
-    rows = future.join(per_series.drop("last_date"), "series_id").join(month_means, ["series_id", "month"], "left")
-    factor = F.lit(1.0) + (F.col("m") + F.col("mm")) / F.lit(100.0)
+    factor = F.lit(1.0) + (F.col("m") + F.element_at("_mm", F.month("date"))) / F.lit(100.0)
     run = Window.partitionBy("series_id").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("series_id").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     level = F.when(
