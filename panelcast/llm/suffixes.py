@@ -133,15 +133,15 @@ class _Slice:
             at = end
 
 
-def repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
-    """``doc_id``, sizes, the maximal removed ranges of bytes, and the text that is left.
+def repeated_bytes(documents: DataFrame, length: int = 200, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns in ``keep``, sizes, the maximal removed ranges of bytes, and the text that is left.
 
     A byte goes if some ``length``-byte string that covers it starts anywhere else,
     in the same text or another.  Strings never cross texts; they are judged on the
     input, so all copies of a passage go.  Null texts count as empty.
     ``kept`` holds bytes, since a cut may fall inside a character.
     """
-    rows, bits = sliced(documents.select("doc_id", "text"))
+    rows, bits = sliced(documents.select(*dict.fromkeys(["doc_id", "text", *keep])))
     by_slice = rows.groupBy("slice")
 
     def ask_cover(table: pa.Table) -> pa.Table:
@@ -161,7 +161,7 @@ def repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
 
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType(
-        [T.StructField("doc_id", rows.schema["doc_id"].dataType), T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
+        [*(rows.schema[c] for c in keep), T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
          T.StructField("removed", T.ArrayType(span)), T.StructField("kept", T.BinaryType())]
     )
 
@@ -192,7 +192,7 @@ def repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
                 kept.append(p.data[a:b][~out].tobytes() if len(edges) else p.data[a:b].tobytes())
         arrow = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.table(
-            [table.column("doc_id").combine_chunks(), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, arrow), pa.array(kept, pa.binary())],
+            [*(table.column(c) for c in keep), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, arrow), pa.array(kept, pa.binary())],
             names=schema.names,
         )
 
