@@ -133,13 +133,14 @@ class _Slice:
             at = end
 
 
-def repeated_bytes(documents: DataFrame, length: int = 200, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def repeated_bytes(documents: DataFrame, length: int = 200, keep: tuple[str, ...] = ("doc_id",), as_text: bool = False) -> DataFrame:
     """The columns in ``keep``, sizes, the maximal removed ranges of bytes, and the text that is left.
 
     A byte goes if some ``length``-byte string that covers it starts anywhere else,
     in the same text or another.  Strings never cross texts; they are judged on the
     input, so all copies of a passage go.  Null texts count as empty.
-    ``kept`` holds bytes, since a cut may fall inside a character.
+    ``kept`` holds bytes, since a cut may fall inside a character; with ``as_text``
+    it is text without the characters that a cut leaves incomplete.
     """
     rows, bits = sliced(documents.select(*dict.fromkeys(["doc_id", "text", *keep])))
     by_slice = rows.groupBy("slice")
@@ -162,7 +163,7 @@ def repeated_bytes(documents: DataFrame, length: int = 200, keep: tuple[str, ...
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType(
         [*(rows.schema[c] for c in keep), T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
-         T.StructField("removed", T.ArrayType(span)), T.StructField("kept", T.BinaryType())]
+         T.StructField("removed", T.ArrayType(span)), T.StructField("kept", T.StringType() if as_text else T.BinaryType())]
     )
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -189,10 +190,11 @@ def repeated_bytes(documents: DataFrame, length: int = 200, keep: tuple[str, ...
                 sizes.append(b - a)
                 removed.append(int(out.sum()))
                 spans.append([{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()])
-                kept.append(p.data[a:b][~out].tobytes() if len(edges) else p.data[a:b].tobytes())
+                left = p.data[a:b][~out].tobytes()
+                kept.append(left.decode(errors="ignore") if as_text else left)
         arrow = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.table(
-            [*(table.column(c) for c in keep), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, arrow), pa.array(kept, pa.binary())],
+            [*(table.column(c) for c in keep), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, arrow), pa.array(kept, pa.string() if as_text else pa.binary())],
             names=schema.names,
         )
 
