@@ -36,8 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
     left = repeated_bytes(rows.withColumn("row", F.col("row").dropFields("text")), keep=("row",), as_text=True)
-    whole = F.regexp_replace(F.decode_utf8("kept"), "�", "") if hasattr(F, "decode_utf8") else F.col("kept").cast("string")
-    found = left.select("row.*", whole.alias("text"))
+    found = left.select("row.*", F.col("kept").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

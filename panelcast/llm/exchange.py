@@ -51,9 +51,13 @@ def packets(number: int, keys: np.ndarray, extra: np.ndarray, bits: int) -> pa.T
 
 
 def answered(sent: DataFrame, topic: int, extra_type: str, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Answer all packets; ``decide`` gets a range's keys and extras from all slices and gives one answer for each."""
+    """Answer all packets; ``decide`` gets a range's keys and extras from all slices and gives one answer for each.
+
+    Slices come in the order of their numbers, so a repeated task decides alike.
+    """
 
     def meet(table: pa.Table) -> pa.Table:
+        table = table.sort_by("slice")
         raw = [x.as_py() for x in table.column("keys")]
         keys = np.frombuffer(b"".join(raw), np.uint64)
         extra = np.frombuffer(b"".join(x.as_py() for x in table.column("extra")), extra_type)
