@@ -41,16 +41,27 @@ def parts(table: pa.Table, text: str = "text") -> Iterator[pa.Array]:
             yield part.column(0)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes, and so on: sorted keys and small counts then compress well in a shuffle."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpack(packed: bytes, kind: str | np.dtype) -> np.ndarray:
+    """The values that :func:`pack` made into bytes."""
+    kind = np.dtype(kind)
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(kind.itemsize, -1).T).reshape(-1).view(kind)
+
+
 def packets(number: int, keys: np.ndarray, extra: np.ndarray, bits: int) -> pa.Table:
     """Sorted keys and what goes with each, cut into one packet for every key range that has any."""
     edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else np.zeros(1, np.int64)
     edges = np.append(edges, len(keys)).tolist()
     full = [(k, a, b) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-    columns = [[k for k, _, _ in full], [number] * len(full), [keys[a:b].tobytes() for _, a, b in full], [extra[a:b].tobytes() for _, a, b in full]]
+    columns = [[k for k, _, _ in full], [number] * len(full), [pack(keys[a:b]) for _, a, b in full], [pack(extra[a:b]) for _, a, b in full]]
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], names=PACKETS.names)
 
 
-def answered(sent: DataFrame, topic: int, extra_type: str, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def answered(sent: DataFrame, topic: int, extra_type: str | np.dtype, decide: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Answer all packets; ``decide`` gets a range's keys and extras from all slices and gives one answer for each.
 
     Slices come in the order of their numbers, so a repeated task decides alike.
@@ -59,11 +70,11 @@ def answered(sent: DataFrame, topic: int, extra_type: str, decide: Callable[[np.
     def meet(table: pa.Table) -> pa.Table:
         table = table.sort_by("slice")
         raw = [x.as_py() for x in table.column("keys")]
-        keys = np.frombuffer(b"".join(raw), np.uint64)
-        extra = np.frombuffer(b"".join(x.as_py() for x in table.column("extra")), extra_type)
+        keys = np.concatenate([unpack(x, np.uint64) for x in raw])
+        extra = np.concatenate([unpack(x.as_py(), extra_type) for x in table.column("extra")])
         result = decide(keys, extra)
         edges = np.cumsum([0] + [len(x) // 8 for x in raw]).tolist()
-        out = [result[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        out = [pack(result[a:b]) for a, b in zip(edges, edges[1:])]
         return pa.table(
             [table.column("slice").combine_chunks(), pa.array([topic] * len(out), pa.int32()), table.column("range").combine_chunks(), pa.array(out, pa.binary())],
             names=ANSWERS.names,
@@ -75,4 +86,4 @@ def answered(sent: DataFrame, topic: int, extra_type: str, decide: Callable[[np.
 def read_answers(table: pa.Table, topic: int, kind: str) -> np.ndarray:
     """A slice's answers on one topic, in the order of its sorted keys."""
     rows = sorted((r["range"], r["answer"]) for r in table.to_pylist() if r["topic"] == topic)
-    return np.frombuffer(b"".join(x for _, x in rows), kind)
+    return np.concatenate([np.zeros(0, kind), *(unpack(x, kind) for _, x in rows)])
