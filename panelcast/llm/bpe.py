@@ -14,6 +14,7 @@ import heapq
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from panelcast.llm.text import map_text
 
-_KEPT_PIECES = 300_000
+_KEPT_PIECES = 500_000
 
 #: White space as the vocabulary files' patterns mean it; Python's own class also has four control characters.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -96,15 +97,16 @@ class WordBpe:
         """Ids of one piece: join the pair that was learned first, leftmost first, until none is left."""
         if len(parts) > 64:
             return self._merge_long(parts)
-        ranks = [self._ranks.get(pair, _NEVER) for pair in self._neighbours(parts)]
+        rank = self._ranks.get
+        ranks = [rank(pair, _NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (low := min(ranks)) != _NEVER:
             i = ranks.index(low)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            joined = parts[i] = parts[i] + parts.pop(i + 1)
             del ranks[i]
             if i:
-                ranks[i - 1] = self._ranks.get((parts[i - 1], parts[i]), _NEVER)
+                ranks[i - 1] = rank((parts[i - 1], joined), _NEVER)
             if i < len(ranks):
-                ranks[i] = self._ranks.get((parts[i], parts[i + 1]), _NEVER)
+                ranks[i] = rank((joined, parts[i + 1]), _NEVER)
         return [self._ids[p] for p in parts if p in self._ids]
 
     def _merge_long(self, parts: list[str | None]) -> list[int]:
@@ -135,13 +137,18 @@ class WordBpe:
 
     def _word(self, word: str) -> bytes:
         """Packed ids of one word, cut wherever no token could reach across."""
-        symbols = [_BYTE_LETTERS[b] for b in word.encode()]
+        symbols = list(word if word.isascii() else map(_BYTE_LETTERS.__getitem__, word.encode()))
+        if word.isascii() and not word.isprintable():
+            symbols = [_BYTE_LETTERS[b] for b in word.encode()]
         symbols[-1] += self._end
-        cuts = [k for k, pair in enumerate(self._neighbours(symbols), 1) if pair not in self._joined]
+        pairs = list(zip(symbols, symbols[1:]))
+        cuts = [] if self._joined.issuperset(pairs) else [k for k, pair in enumerate(pairs, 1) if pair not in self._joined]
+        if not cuts:
+            return array("I", self._merge(symbols)).tobytes()
         ids: list[int] = []
         for start, end in zip([0, *cuts], [*cuts, len(symbols)]):
             ids += self._merge(symbols[start:end])
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""

@@ -49,6 +49,13 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z and the accented Latin-1 capitals in lower case."""
+    out = LOWER[data]
+    out[1:][(data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)] += 32
+    return out
+
+
 class SpanHasher:
     """Polynomial hashes, modulo 2**64, of any spans of one sequence of 64-bit codes."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.llm.samples import bounded_sample
-from panelcast.llm.text import BYTE_CODES, LOWER, SpanHasher, map_text, row_numbers, row_sums, runs, text_bytes
+from panelcast.llm.text import BYTE_CODES, SpanHasher, lowered, map_text, row_numbers, row_sums, runs, text_bytes
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
@@ -30,7 +30,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     """Feature slots (one row per kind of feature), starts, ends and bounds of all tokens, and the bytes."""
     data, offsets = text_bytes(texts)
     starts, ends, bounds = runs(_LETTER[data], offsets)
-    hasher = SpanHasher(BYTE_CODES[LOWER[data]])
+    hasher = SpanHasher(BYTE_CODES[lowered(data)])
     spans = [ends, *(np.minimum(starts + n, ends) for n in _PREFIXES)]
     slots = np.stack([(hasher(starts, e) + np.uint64(k << 60)) % np.uint64(_SLOTS - 1 - k) for k, e in enumerate(spans)]).astype(np.int32)
     return slots, starts, ends, bounds, data
