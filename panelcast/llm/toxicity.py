@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.llm.samples import bounded_sample
-from panelcast.llm.text import BYTE_CODES, SpanHasher, lowered, map_text, row_numbers, row_sums, runs, text_bytes
+from panelcast.llm.text import BYTE_CODES, SpanHasher, lowered, map_text, row_numbers, row_sums, runs, slices, text_bytes
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
@@ -164,7 +164,11 @@ def fit_toxicity(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     if not len(toxic) or toxic.min() == toxic.max():
         level = float(toxic.mean()) if len(toxic) else 0.0
         return ToxicityModel(Field(np.full(_SLOTS, -5.0), np.zeros((2, 2))), 0.0, 5.0 if level > 0.5 else -5.0)
-    slots, _, _, bounds, _ = _tokens(pa.array(texts, pa.string()))
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    read = [_tokens(part.column("text")) for part in slices(batch, "text")]
+    slots = np.concatenate([r[0] for r in read], axis=1)
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(r[3]) for r in read]))])
+    del read
     tags = _tag(slots, bounds, toxic > 0)
     model = ToxicityModel(train_field(slots, bounds, tags.astype(float)), 1.0, 0.0)
     marginals = model.field.marginals(np.vstack([slots, np.full(slots.shape[1], _SLOTS - 1, slots.dtype)]), bounds)
