@@ -49,7 +49,10 @@ class Field:
         All sequences advance together, longest first, so a step is a few array
         operations however many there are.
         """
-        own = np.exp(np.clip(self.emission[slots].sum(axis=0), -30, 30))
+        own = np.zeros(slots.shape[1])
+        for feature in slots:
+            own += self.emission[feature]
+        own = np.exp(np.clip(own, -30, 30))
         a = np.exp(self.transition)
         forward, backward = np.empty_like(own), np.ones_like(own)
         lengths = np.diff(bounds)
@@ -121,8 +124,9 @@ def train_field(slots: np.ndarray, bounds: np.ndarray, tags: np.ndarray, rounds:
         field.emission += rate * step / np.sqrt(squares)
         before, after = forward[at - 1], own[at] * backward[at]
         a = np.exp(field.transition)
-        joint = np.stack([np.full(len(at), a[0, 0]), a[0, 1] * after, a[1, 0] * before, a[1, 1] * before * after])
-        change = seen - (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
+        total = a[0, 0] + a[0, 1] * after + a[1, 0] * before + a[1, 1] * before * after
+        expected = a * [[(1 / total).sum(), (after / total).sum()], [(before / total).sum(), (before * after / total).sum()]]
+        change = seen - expected
         square += change**2
         field.transition += 0.1 * change / np.sqrt(square)
     return field
