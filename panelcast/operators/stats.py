@@ -63,18 +63,22 @@ def summary_moments(long: DataFrame, keys: Sequence[str], value: str = "value",
     """Mean, deviation, range and bias-corrected skewness, rounded half to even for display.
 
     The mean is taken in decimal arithmetic so that a mean lying exactly on a
-    rounding half is rounded as such, not as the nearest binary double.
+    rounding half is rounded as such, not as the nearest binary double; groups
+    with values too large for that take the double mean.
     """
     v = F.col(value)
+    exact = v.try_cast("decimal(30,8)")
     agg = long.groupBy(*keys).agg(
-        F.avg(v.cast("decimal(30,8)")).alias("mean"),
+        F.when(F.count(exact) == F.count(v), F.avg(exact)).alias("exact_mean"),
+        F.avg(v).alias("double_mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         bias_corrected_skewness(v).alias("skewness"),
     )
+    mean = F.coalesce(F.bround("exact_mean", digits).cast("double"), F.bround("double_mean", digits))
     return agg.select(
-        *keys, *[F.bround(c, digits).cast("double").alias(c) for c in ("mean", "std", "min", "max", "skewness")]
+        *keys, mean.alias("mean"), *[F.bround(c, digits).cast("double").alias(c) for c in ("std", "min", "max", "skewness")]
     )
 
 

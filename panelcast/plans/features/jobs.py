@@ -102,18 +102,16 @@ def seasonal_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def component_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each basket component's month-on-month change times its catalog basket weight."""
-    components = ["food_and_beverage", "non_food_and_services"]
+    # The catalog holds each indicator once, so the list is bounded by the panel's columns.
+    weights = read_catalog(spark, base_dir).where(F.col("basket_weight").isNotNull()).select(
+        F.col("indicator").alias("component"), F.col("basket_weight").alias("weight")
+    )
+    components = sorted(row["component"] for row in weights.collect())
     df = _with_moms(spark, base_dir, components)
     long = df.select(
         "series_id", "date",
         F.inline(F.array(*[F.struct(F.lit(c).alias("component"), F.col(f"{c}_mom").alias("mom")) for c in components])),
     )
-    # The catalog holds each indicator once; kept to the named components it is a bounded side.
-    weights = (
-        read_catalog(spark, base_dir)
-        .where(F.col("basket_weight").isNotNull() & F.col("indicator").isin(components))
-        .select(F.col("indicator").alias("component"), F.col("basket_weight").alias("weight"))
-    )
     out = long.join(F.broadcast(weights), "component")
     return out.select("series_id", "date", "component", "mom", "weight", (F.col("mom") * F.col("weight")).alias("contribution"))
 
