@@ -53,14 +53,17 @@ def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 METRIC_DIRECTIONS = {"rmse": "asc", "mae": "asc", "r2": "desc", "mape": "asc", "directional_accuracy": "desc"}
 
 
-def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All models and their fixed-weight blend ranked on each metric per series, target and origin."""
-    f = load_forecasts(spark, base_dir)
+def with_hybrid(f: DataFrame) -> DataFrame:
+    """The forecast rows and, as model ``hybrid``, their fixed-weight blend against the step's actual."""
     hybrid = fc.blend(f, PIPELINE_WEIGHTS).join(
         f.groupBy(*STEP).agg(F.max("actual").alias("actual")), STEP
     ).select("series_id", F.lit("hybrid").alias("model"), "target", "origin", "step", "actual", "prediction")
-    rows = f.select("series_id", "model", "target", "origin", "step", "actual", "prediction").unionByName(hybrid)
-    metrics = fc.scored(rows).groupBy(*RUN).agg(*fc.metric_aggregates())
+    return f.select("series_id", "model", "target", "origin", "step", "actual", "prediction").unionByName(hybrid)
+
+
+def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All models and their fixed-weight blend ranked on each metric per series, target and origin."""
+    metrics = fc.scored(with_hybrid(load_forecasts(spark, base_dir))).groupBy(*RUN).agg(*fc.metric_aggregates())
     long = metrics.select(
         "series_id", "target", "origin", "model",
         F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in METRIC_DIRECTIONS])),

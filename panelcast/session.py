@@ -74,3 +74,10 @@ def output_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_folder(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The lasting place of table ``name`` made from the input tables in ``base_dir``; a rerun writes there again."""
+    import hashlib
+
+    return f"{checkpoint_root(spark)}/tables/{name}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}"

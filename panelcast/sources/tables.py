@@ -64,11 +64,35 @@ CATALOG_SCHEMA = T.StructType(
     ]
 )
 
+FILE_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("series_id", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+IMPORTANCE_SCHEMA = T.StructType(
+    [
+        T.StructField("importance_id", T.LongType()),
+        T.StructField("series_id", T.StringType()),
+        T.StructField("target", T.StringType()),
+        T.StructField("origin", T.DateType()),
+        T.StructField("report", T.StringType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("importance", T.DoubleType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "indicator_months": MONTHS_SCHEMA,
     "feed_cells": FEED_SCHEMA,
     "model_forecasts": FORECAST_SCHEMA,
     "indicator_catalog": CATALOG_SCHEMA,
+    "series_file_lines": FILE_LINES_SCHEMA,
+    "model_importances": IMPORTANCE_SCHEMA,
 }
 
 

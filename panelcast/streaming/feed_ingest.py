@@ -65,6 +65,17 @@ def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]
     return path.getParent().toString(), path.getName()
 
 
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed files at ``source``, a folder or a single file, as a stream."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder, name = _stream_location(spark, source)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(folder)
+
+
 def run_feed_ingest(
     spark: SparkSession,
     source: str,
@@ -81,13 +92,7 @@ def run_feed_ingest(
     file-name filter.  ``sinks`` chooses what to write: ``cells`` (cell log
     and quarantine) and/or ``latest`` (the change log of latest values).
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, name = _stream_location(spark, source)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    raw = reader.parquet(folder)
+    raw = feed_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_cells(distinct_cells(batch), catalog).persist()

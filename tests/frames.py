@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("indicator_months", "feed_cells", "model_forecasts", "indicator_catalog")
+TABLES = ("indicator_months", "feed_cells", "model_forecasts", "indicator_catalog", "series_file_lines", "model_importances")
 
 
 def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
