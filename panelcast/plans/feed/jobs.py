@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.catalog import INDICATORS
 from panelcast.operators import feed as fd
 from panelcast.plans.common import load_panel
-from panelcast.session import output_folder
+from panelcast.session import output_folder, table_folder
 from panelcast.sources import read_catalog, read_feed_cells, write_table
 from panelcast.sources.tables import table_path
 from panelcast.streaming.feed_ingest import FeedIngestPaths, read_cells, read_latest, run_feed_ingest
@@ -28,15 +28,15 @@ def coerce_feed_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quarantine table of the feed ingest, written to a fresh folder and read back."""
-    path = f"{output_folder(spark, 'feed_quarantine')}/quarantine"
+    """The quarantine table of the feed ingest, replacing an earlier run's, read back."""
+    path = table_folder(spark, "feed_quarantine", base_dir)
     return spark.read.parquet(write_table(fd.quarantine_rows(parsed_cells(spark, base_dir)), path))
 
 
 def apply_feed_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the feed's latest valid values into the panel, cell by cell; the later arrival wins.
 
-    The merged table is written as a new table version and read back.
+    The merged cells replace the table that an earlier run left, and are read back.
     """
     panel = load_panel(spark, base_dir, carry_cols=("released_at",))
     panel_cells = panel.unpivot(["series_id", "date", "released_at"], list(INDICATORS), "indicator", "value")
@@ -53,7 +53,7 @@ def apply_feed_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(feed_wins, "feed").otherwise("panel").alias("source"),
         F.when(feed_wins, F.col("received_at")).otherwise(F.col("released_at")).alias("updated_at"),
     )
-    path = f"{output_folder(spark, 'panel_corrections')}/panel_cells"
+    path = table_folder(spark, "panel_cells", base_dir)
     return spark.read.parquet(write_table(out, path))
 
 

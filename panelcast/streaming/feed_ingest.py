@@ -89,17 +89,17 @@ def run_feed_ingest(
 
     ``source`` is a folder of Parquet files (new files are new arrivals) or a
     single Parquet file, which is then streamed from its folder through a
-    file-name filter.  ``sinks`` chooses what to write: ``cells`` (cell log
-    and quarantine) and/or ``latest`` (the change log of latest values).
+    file-name filter.  ``sinks`` chooses what to write beside the quarantine:
+    ``cells`` (cell log) and/or ``latest`` (the change log of latest values).
     """
     raw = feed_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_cells(distinct_cells(batch), catalog).persist()
         try:
+            quarantine_rows(parsed).write.mode("append").parquet(paths.quarantine)
             if "cells" in sinks:
                 parsed.select(*CELL_COLUMNS).write.mode("append").parquet(paths.cells)
-                quarantine_rows(parsed).write.mode("append").parquet(paths.quarantine)
             if "latest" in sinks:
                 latest_valid_cells(parsed).write.mode("append").parquet(paths.latest_changes)
         finally:
