@@ -24,6 +24,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 _PREFIXES = (4, 5, 6)
 _SLOTS = 1 << 20
+_BIAS = _SLOTS - 1  # the place of the weight that every token has
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +50,7 @@ class Field:
         All sequences advance together, longest first, so a step is a few array
         operations however many there are.
         """
-        own = np.zeros(slots.shape[1])
+        own = np.full(slots.shape[1], self.emission[_BIAS])
         for feature in slots:
             own += self.emission[feature]
         own = np.exp(np.clip(own, -30, 30))
@@ -103,9 +104,7 @@ def _tag(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray
 def train_field(slots: np.ndarray, bounds: np.ndarray, tags: np.ndarray, rounds: int = 30, rate: float = 0.5, decay: float = 1e-4) -> Field:
     """Maximise the tags' conditional likelihood by gradient steps scaled per weight."""
     field = Field(np.zeros(_SLOTS), np.array([[0.0, -2.0], [0.0, 0.0]]))
-    bias = _SLOTS - 1
-    slots = np.vstack([slots, np.full(slots.shape[1], bias, slots.dtype)])
-    field.emission[bias] = -3.0
+    field.emission[_BIAS] = -3.0
     inner = np.ones(slots.shape[1], bool)
     inner[bounds[:-1][np.diff(bounds) > 0]] = False
     at = np.flatnonzero(inner)
@@ -119,6 +118,7 @@ def train_field(slots: np.ndarray, bounds: np.ndarray, tags: np.ndarray, rounds:
         step = np.zeros(_SLOTS)
         for feature in slots:
             step += np.bincount(feature, weights=off, minlength=_SLOTS)
+        step[_BIAS] += off.sum()
         step -= decay * field.emission
         squares += step**2
         field.emission += rate * step / np.sqrt(squares)
@@ -140,8 +140,7 @@ class ToxicityModel:
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         slots, starts, ends, bounds, data = _tokens(texts)
-        with_bias = np.vstack([slots, np.full(slots.shape[1], _SLOTS - 1, slots.dtype)])
-        return self.field.marginals(with_bias, bounds), starts, ends, bounds, data
+        return self.field.marginals(slots, bounds), starts, ends, bounds, data
 
     def score(self, marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The chance that some token is toxic, on a scale fitted to the training documents."""
@@ -175,7 +174,7 @@ def fit_toxicity(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     del read
     tags = _tag(slots, bounds, toxic > 0)
     model = ToxicityModel(train_field(slots, bounds, tags.astype(float)), 1.0, 0.0)
-    marginals = model.field.marginals(np.vstack([slots, np.full(slots.shape[1], _SLOTS - 1, slots.dtype)]), bounds)
+    marginals = model.field.marginals(slots, bounds)
     model.slope, model.intercept = _fit_scale(_strength(marginals, bounds), toxic)
     return model
 
