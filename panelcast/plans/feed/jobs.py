@@ -13,6 +13,9 @@ from panelcast.sources import read_catalog, read_feed_cells, write_table
 from panelcast.sources.tables import table_path
 from panelcast.streaming.feed_ingest import FeedIngestPaths, read_cells, read_latest, run_feed_ingest
 
+# Bounds a micro-batch of the feed streams, whatever has piled up.
+FILES_PER_BATCH = 256
+
 
 def parsed_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct feed cell with its parsed indicator, month and number."""
@@ -67,7 +70,7 @@ def ingest_feed_stream(
 ) -> FeedIngestPaths:
     """Run the streaming ingest over the feed table under ``base_dir`` until it is drained."""
     paths = feed_ingest_paths(spark, name)
-    run_feed_ingest(spark, table_path(base_dir, "feed_cells"), read_catalog(spark, base_dir), paths, sinks=sinks)
+    run_feed_ingest(spark, table_path(base_dir, "feed_cells"), read_catalog(spark, base_dir), paths, FILES_PER_BATCH, sinks=sinks)
     return paths
 
 
