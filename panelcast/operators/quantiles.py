@@ -2,23 +2,22 @@
 
 ``percentile`` keeps every value of a group in one aggregation buffer, which
 is fine for a series (bounded by its months) but not for a group that may hold
-a large share of all rows.  This operator finds exact, linearly interpolated
-quantiles in three distributed passes:
+a large share of all rows.  This operator works the same way for groups of any
+size:
 
-1. per group, the count and a ``percentile_approx`` sketch give, for every
-   wanted rank, a value band that is certain to contain it (the sketch's rank
-   error is bounded by ``count / accuracy``);
-2. the values below each band are counted, and the values inside it are
-   reduced to ``(value, multiplicity)`` pairs, so a heavily repeated value is a
-   single pair;
-3. the bounded list of pairs of each band locates the exact order statistics.
+1. a ``percentile_approx`` sketch per group gives, for every wanted quantile, a
+   narrow band of values around it;
+2. values are counted per band: each distinct value inside it, and all below
+   and all above it as one entry each;
+3. a running total over a band's entries finds the wanted ranks.  Its sort can
+   spill, so memory does not depend on the size of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,7 +29,6 @@ def exact_group_quantiles(
     names: Sequence[str] | None = None,
     accuracy: int = 100000,
     margin: float = 5e-4,
-    small_group: int = 20000,
     nearest_rank: bool = False,
 ) -> DataFrame:
     """One row per group with the exact quantiles ``probs`` of ``value`` (NULLs skipped).
@@ -40,77 +38,41 @@ def exact_group_quantiles(
     ``nearest_rank`` it is the order statistic at the nearest rank, always one
     of the values and within half a rank of ``q·(n−1)``.
 
-    The band of quantile ``q`` runs between the sketch values at ``q ∓ margin``;
-    ``margin·n`` must exceed the sketch's rank error ``n/accuracy`` plus one
-    rank, which holds for groups of at least ``small_group`` values.  Smaller
-    groups use their whole range as the band, which is bounded by
-    ``small_group`` values.  The pairs gathered per band are at most about
-    ``2·margin·n`` distinct values.
+    The band of quantile ``q`` runs between the sketch values at ``q ∓ margin``,
+    and ``margin`` must exceed the sketch's rank error ``1/accuracy``.  The ranks
+    then lie inside the band or, by rounding in small groups, one beside it: the
+    entries for the values outside carry the nearest of them.
     """
     keys = list(keys)
     names = list(names or [f"q{int(round(p * 1000))}" for p in probs])
-    nq = len(probs)
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    # Pass 1: one row per group.  Adaptive execution broadcasts it when its
-    # measured size is small and otherwise splits skewed join partitions.
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     sketch = vals.groupBy(*keys).agg(
         F.count("_v").alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lo_p, accuracy).alias("_lo"),
-        F.percentile_approx("_v", hi_p, accuracy).alias("_hi"),
+        F.percentile_approx("_v", [max(0.0, p - margin) for p in probs], accuracy).alias("_lo"),
+        F.percentile_approx("_v", [min(1.0, p + margin) for p in probs], accuracy).alias("_hi"),
     )
-    small = F.col("_n") < small_group
-    sketch = sketch.select(
-        *keys, "_n",
-        F.when(small, F.array_repeat(F.col("_min"), nq)).otherwise(F.col("_lo")).alias("_lo"),
-        F.when(small, F.array_repeat(F.col("_max"), nq)).otherwise(F.col("_hi")).alias("_hi"),
+    v, low, high = F.col("_v"), F.col("_band.low"), F.col("_band.high")
+    bands = F.arrays_zip(F.col("_lo").alias("low"), F.col("_hi").alias("high"))
+    entries = (
+        vals.join(sketch, keys)
+        .select(*keys, "_v", "_n", F.posexplode(bands).alias("_q", "_band"))
+        .withColumn("_at", F.when(v < low, F.lit(float("-inf"))).when(v > high, F.lit(float("inf"))).otherwise(v))
+        .groupBy(*keys, "_q", "_at")
+        .agg(F.first("_n").alias("_n"), F.count("*").alias("_m"), F.when(F.first(v < low), F.max("_v")).otherwise(F.min("_v")).alias("_v"))
     )
-    joined = vals.join(sketch, keys)
-    # Pass 2: values below each band, and the (value, multiplicity) pairs inside it.
-    below = joined.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        *[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_below{i}") for i in range(nq)],
-    )
-    hits = F.filter(
-        F.sequence(F.lit(0), F.lit(nq - 1)),
-        lambda i: (F.col("_v") >= F.element_at(F.col("_lo"), i + 1)) & (F.col("_v") <= F.element_at(F.col("_hi"), i + 1)),
-    )
-    band_vals = (
-        joined.select(*keys, "_v", F.explode(hits).alias("_qi"))
-        .groupBy(*keys, "_qi", "_v")
-        .agg(F.count("*").alias("_m"))
-        .groupBy(*keys)
-        .agg(
-            *[
-                F.array_sort(F.collect_list(F.when(F.col("_qi") == i, F.struct(F.col("_v").alias("v"), F.col("_m").alias("m"))))).alias(f"_pairs{i}")
-                for i in range(nq)
-            ]
-        )
-    )
-    located = below.join(band_vals, keys, "left")
-    n = F.col("_n")
+    running = Window.partitionBy(*keys, "_q").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = entries.withColumn("_end", F.sum("_m").over(running))
+    position = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_q") + 1) * (F.col("_n") - 1)
 
-    def value_at(i: int, rank):
-        # Walk the sorted pairs once, adding multiplicities, until the rank is reached.
-        init = F.struct(F.col(f"_below{i}").cast("bigint").alias("cum"), F.lit(None).cast("double").alias("found"))
-
-        def step(acc, pair):
-            cum = acc["cum"] + pair["m"]
-            found = F.when(acc["found"].isNull() & (cum - F.lit(1) >= rank), pair["v"]).otherwise(acc["found"])
-            return F.struct(cum.alias("cum"), found.alias("found"))
-
-        return F.aggregate(F.col(f"_pairs{i}"), init, step, lambda acc: acc["found"])
+    def holds(rank):
+        return (F.col("_end") - F.col("_m") <= rank) & (rank < F.col("_end"))
 
+    ranks = [F.round(position)] * 2 if nearest_rank else [F.floor(position), F.ceil(position)]
+    wanted = ranked.where(holds(ranks[0]) | holds(ranks[1])).select(
+        *keys, "_q", (position - ranks[0]).alias("_part"), *[F.when(holds(r), v).alias(c) for r, c in zip(ranks, ("_first", "_second"))]
+    )
     out = []
-    for i, (p, name) in enumerate(zip(probs, names)):
-        pos = F.lit(float(p)) * (n - F.lit(1))
-        if nearest_rank:
-            out.append(value_at(i, F.round(pos)).alias(name))
-            continue
-        k_lo, k_hi = F.floor(pos), F.ceil(pos)
-        lo_v, hi_v = value_at(i, k_lo), value_at(i, k_hi)
-        out.append((lo_v + (pos - k_lo) * (hi_v - lo_v)).alias(name))
-    return located.select(*keys, *out)
+    for i, name in enumerate(names):
+        first, second, part = (F.max(F.when(F.col("_q") == i, F.col(c))) for c in ("_first", "_second", "_part"))
+        out.append((first if nearest_rank else first + part * (second - first)).alias(name))
+    return wanted.groupBy(*keys).agg(*out)
