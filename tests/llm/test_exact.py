@@ -139,6 +139,22 @@ def test_leaks_are_found_and_other_texts_left_alone(spark, documents):
     assert find_leaks(documents, benchmark).count() == 0
 
 
+def test_leaks_are_found_among_many_items(spark):
+    """A full block of items that share few words; copies and copies with every sixth word replaced, all made up."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    items = [" ".join(word() for _ in range(30)) for _ in range(2000)]
+    texts = []
+    for k in range(0, 2000, 20):
+        copy = items[k].split()
+        if k % 40:
+            copy[3::6] = [word() for _ in copy[3::6]]
+        texts.append(" ".join([*(word() for _ in range(70)), *copy, *(word() for _ in range(70))]))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(frame(spark, texts), benchmark).collect()}
+    assert found == {(k, 20 * k) for k in range(100)}
+
+
 def test_kth_key(spark):
     rng = random.Random(1)
     values = [rng.gauss(0, 50) for _ in range(500)] + [3.0] * 50
