@@ -155,6 +155,19 @@ def test_leaks_are_found_among_many_items(spark):
     assert found == {(k, 20 * k) for k in range(100)}
 
 
+def test_a_leak_is_found_behind_a_better_placed_partial_quote(spark):
+    """The question alone fills whole passages; the reworded item, further on, is less similar.  All words are made up."""
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)]
+    question, answer = words(32), words(8)
+    copy = question + answer
+    copy[2::5] = words(8)
+    text = " ".join(words(64) + question + words(131) + copy + words(60))
+    partial = " ".join(words(64) + question + words(100))
+    benchmark = spark.createDataFrame([(1, " ".join(question) + ". " + " ".join(answer))], "item_id bigint, text string")
+    assert [r["doc_id"] for r in find_leaks(frame(spark, [text, partial, *(" ".join(words(100)) for _ in range(60))]), benchmark).collect()] == [0]
+
+
 def test_kth_key(spark):
     rng = random.Random(1)
     values = [rng.gauss(0, 50) for _ in range(500)] + [3.0] * 50
