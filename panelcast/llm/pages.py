@@ -48,10 +48,12 @@ _OTHER_WORDS = re.compile(
 
 
 class _Node:
-    __slots__ = ("name", "path", "parent", "dropped")
+    """An element; ``dropped`` if a tag declares it another part of the page, ``named`` if its own class, id or role does."""
 
-    def __init__(self, name: str, label: str, parent: _Node | None, dropped: bool):
-        self.name, self.parent, self.dropped = name, parent, dropped
+    __slots__ = ("name", "path", "parent", "dropped", "named")
+
+    def __init__(self, name: str, label: str, parent: _Node | None, dropped: bool, named: bool = False):
+        self.name, self.parent, self.dropped, self.named = name, parent, dropped, named
         self.path = f"{parent.path if parent else ''}/{label}"
 
 
@@ -83,25 +85,21 @@ def _text_nodes(page: str) -> list[tuple[_Node, str]]:
                 up = up.parent
             words = " ".join(filter(None, (x for m in _NAMES.findall(token["rest"]) for x in m)))
             outer_header = name == "header" and not re.search("/(?:article|main)", node.path)
-            other = node.dropped or name in _OTHER_PARTS or outer_header or bool(words and name not in ("body", "html", "article", "main") and _OTHER_WORDS.search(words))
+            other = node.dropped or name in _OTHER_PARTS or outer_header
+            named = bool(words and name not in ("body", "html", "article", "main") and _OTHER_WORDS.search(words))
             if name == "article" and re.search(r"comment|reply", words, re.I):
-                other = True
-            node = _Node(name, f"{name}.{words}" if words else name, node, other)
+                named = True
+            node = _Node(name, f"{name}.{words}" if words else name, node, other, named)
     if at < len(page):
         found.append((node, html.unescape(page[at:])))
     return found
 
 
-def main_text(page: str | None, threshold: float = 0.3, share: float = 0.6) -> str:
-    """The article's text with single spaces; empty if the page has none.
-
-    ``threshold`` is the part of the best path's score that marks a path as
-    content; the article is the innermost holder with ``share`` of the content.
-    """
-    nodes = [(n, t) for n, t in _text_nodes(page or "") if not n.dropped]
+def _content(nodes: list[tuple[_Node, str]], threshold: float) -> list[tuple[_Node, int]]:
+    """The text nodes on paths whose ratios mark them as content, with their lengths."""
     words = [(n, len(t.strip()), len(_PUNCTUATION.findall(t))) for n, t in nodes if t.strip()]
     if not words:
-        return ""
+        return []
     totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     for n, size, marks in words:
         for k, x in enumerate((size, marks, 1)):
@@ -112,22 +110,75 @@ def main_text(page: str | None, threshold: float = 0.3, share: float = 0.6) -> s
         near = ratios[max(0, k - 1) : k + 2]
         scores.append(sum(r[0] for r in near) * sum(r[1] for r in near) / len(near) ** 2)
     least = threshold * max(scores)
+    return [(n, size) for (n, size, _), score in zip(words, scores) if score >= least]
+
+
+def _held(content: list[tuple[_Node, int]]) -> dict[_Node, int]:
+    """Length of the content in each element."""
     held: dict[_Node, int] = defaultdict(int)
-    total = 0
-    for (n, size, _), score in zip(words, scores):
-        if score >= least:
-            total += size
+    for n, size in content:
+        up: _Node | None = n
+        while up:
+            held[up] += size
+            up = up.parent
+    return held
+
+
+def _without_named_parts(nodes: list[tuple[_Node, str]], threshold: float, most: float = 0.9) -> list[tuple[_Node, str]]:
+    """Leave out elements named as other parts, but not those around the article.
+
+    A name is ignored on an element with ``most`` of the page's content, or around
+    an article or main element that holds more than all that lies outside named ones.
+    """
+    inside: dict[_Node | None, bool] = {None: False}
+
+    def in_named(n: _Node | None) -> bool:
+        chain = []
+        while n not in inside:
+            chain.append(n)
+            n = n.parent
+        found = inside[n]
+        for n in reversed(chain):
+            found = inside[n] = found or n.named
+        return found
+
+    if not any([in_named(n) for n, _ in nodes]):
+        return nodes
+    content = _content(nodes, threshold)
+    total, clear = sum(size for _, size in content), sum(size for n, size in content if not in_named(n))
+    held = _held(content)
+    for n, size in held.items():
+        if n.named and size >= most * total:
+            n.named = False
+        if n.name in ("article", "main") and size > clear:
             up: _Node | None = n
             while up:
-                held[up] += size
+                up.named = False
                 up = up.parent
-    best = max((n for n, size in held.items() if size >= share * total and (n.name in _HOLDERS or not n.parent)), key=lambda n: n.path.count("/"))
-    up = best
-    while up:
-        if up.name in ("article", "main"):
-            best = up
-            break
-        up = up.parent
+    inside = {None: False}
+    return [(n, t) for n, t in nodes if not in_named(n)]
+
+
+def main_text(page: str | None, threshold: float = 0.3, share: float = 0.6) -> str:
+    """The article's text with single spaces; empty if the page has none.
+
+    ``threshold`` is the part of the best path's score that marks a path as
+    content.  The article is the article or main element with ``share`` of the
+    content, or else the innermost holder with as much.
+    """
+    nodes = _without_named_parts([(n, t) for n, t in _text_nodes(page or "") if not n.dropped], threshold)
+    content = _content(nodes, threshold)
+    if not content:
+        return ""
+    held, total = _held(content), sum(size for _, size in content)
+
+    def innermost(least: float) -> _Node:
+        return max((n for n, size in held.items() if size >= least and (n.name in _HOLDERS or not n.parent)), key=lambda n: n.path.count("/"))
+
+    best = innermost(share * total)
+    while best and best.name not in ("article", "main"):
+        best = best.parent
+    best = best or innermost(share * total)
     inside: dict[_Node, bool] = {best: True}
 
     def belongs(n: _Node | None) -> bool:

@@ -80,3 +80,14 @@ def test_main_text(spark):
     assert main_text(page) == "A title First & second, a bold word. Last one, here."
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "plain, text"), (4, "<p>a < b"), (5, "<!-- open"), (6, "<div>" * 3000 + "deep")], "page_id int, html string")
     assert [r["text"] for r in with_main_text(odd).orderBy("page_id").collect()] == ["", "", "plain, text", "a < b", "", "deep"]
+
+
+PARAGRAPHS = [f"<p>Part {k} of a made-up text, with a few words, commas, and a full stop.</p>" for k in range(10)]
+
+
+def test_article_inside_a_wrapper_named_after_another_part():
+    """Made-up pages whose layout elements are named after the sidebar beside the article."""
+    text = " ".join(p[3:-4] for p in PARAGRAPHS)
+    side = '<div class="sidebar"><p>Other things, to read. Now.</p></div>'
+    for body in (f"<article>{''.join(PARAGRAPHS)}</article>", f"<div>{''.join(PARAGRAPHS)}</div>"):
+        assert main_text(f'<div class="site has-sidebar"><div class="content-sidebar-wrap">{body}{side}</div></div>') == text
