@@ -164,7 +164,7 @@ def main_text(page: str | None, threshold: float = 0.3, share: float = 0.6) -> s
 
     ``threshold`` is the part of the best path's score that marks a path as
     content.  The article is the article or main element with ``share`` of the
-    content, or else the innermost holder with as much.
+    content, or else the innermost holder of all content.
     """
     nodes = _without_named_parts([(n, t) for n, t in _text_nodes(page or "") if not n.dropped], threshold)
     content = _content(nodes, threshold)
@@ -178,7 +178,7 @@ def main_text(page: str | None, threshold: float = 0.3, share: float = 0.6) -> s
     best = innermost(share * total)
     while best and best.name not in ("article", "main"):
         best = best.parent
-    best = best or innermost(share * total)
+    best = best or innermost(total)
     inside: dict[_Node, bool] = {best: True}
 
     def belongs(n: _Node | None) -> bool:

@@ -91,3 +91,9 @@ def test_article_inside_a_wrapper_named_after_another_part():
     side = '<div class="sidebar"><p>Other things, to read. Now.</p></div>'
     for body in (f"<article>{''.join(PARAGRAPHS)}</article>", f"<div>{''.join(PARAGRAPHS)}</div>"):
         assert main_text(f'<div class="site has-sidebar"><div class="content-sidebar-wrap">{body}{side}</div></div>') == text
+
+
+def test_text_in_sibling_elements_is_kept_whole():
+    """A made-up page without an article element, its text in two sections of unequal length."""
+    page = f"<body><nav>Menu</nav><div><section>{''.join(PARAGRAPHS[:7])}</section><section>{''.join(PARAGRAPHS[7:])}</section></div></body>"
+    assert main_text(page) == " ".join(p[3:-4] for p in PARAGRAPHS)
