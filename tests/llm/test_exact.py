@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_each_group
 from panelcast.llm.bpe import WordBpe, decode, encode, read_vocabulary
 from panelcast.llm.components import connected_components
 from panelcast.llm.decontamination import find_leaks
@@ -168,6 +169,14 @@ def test_a_leak_is_found_behind_a_better_placed_partial_quote(spark):
     assert [r["doc_id"] for r in find_leaks(frame(spark, [text, partial, *(" ".join(words(100)) for _ in range(60))]), benchmark).collect()] == [0]
 
 
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    """Made-up rows: one delivered twice, copies with different ids, and copies without any."""
+    a, b, c, d = (prose(k, 80) for k in range(300, 304))
+    rows = [("1", a), ("1", a), ("3", b), ("2", b), (None, c), (None, c), (None, b), ("4", d)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id string, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([("1", a), ("2", b), (None, c), ("4", d)], key=str)
+
+
 def test_kth_key(spark):
     rng = random.Random(1)
     values = [rng.gauss(0, 50) for _ in range(500)] + [3.0] * 50
