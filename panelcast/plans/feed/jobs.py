@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from panelcast.catalog import INDICATORS
 from panelcast.operators import feed as fd
 from panelcast.plans.common import load_panel
-from panelcast.session import output_folder, table_folder
+from panelcast.session import table_folder
 from panelcast.sources import read_catalog, read_feed_cells, write_table
 from panelcast.sources.tables import table_path
 from panelcast.streaming.feed_ingest import FeedIngestPaths, read_cells, read_latest, run_feed_ingest
+from panelcast.streaming.latest_kpis import read_latest_kpis, run_latest_kpis
 
 # Bounds a micro-batch of the feed streams, whatever has piled up.
 FILES_PER_BATCH = 256
@@ -60,16 +61,15 @@ def apply_feed_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(write_table(out, path))
 
 
-def feed_ingest_paths(spark: SparkSession, name: str) -> FeedIngestPaths:
-    root = output_folder(spark, name)
+def feed_stream_paths(spark: SparkSession, name: str, base_dir: str) -> FeedIngestPaths:
+    """The lasting place of a feed stream, where a later run goes on."""
+    root = table_folder(spark, name, base_dir)
     return FeedIngestPaths(output=f"{root}/tables", checkpoint=f"{root}/checkpoints")
 
 
-def ingest_feed_stream(
-    spark: SparkSession, base_dir: str, name: str = "feed_ingest", sinks: tuple[str, ...] = ("cells", "latest")
-) -> FeedIngestPaths:
-    """Run the streaming ingest over the feed table under ``base_dir`` until it is drained."""
-    paths = feed_ingest_paths(spark, name)
+def ingest_feed_stream(spark: SparkSession, base_dir: str, sinks: tuple[str, ...]) -> FeedIngestPaths:
+    """Ingest what has arrived in the feed table under ``base_dir`` since the last run with the same sinks."""
+    paths = feed_stream_paths(spark, "feed_stream_" + "_".join(sinks), base_dir)
     run_feed_ingest(spark, table_path(base_dir, "feed_cells"), read_catalog(spark, base_dir), paths, FILES_PER_BATCH, sinks=sinks)
     return paths
 
@@ -80,8 +80,10 @@ def stream_feed_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_latest_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per series and indicator, the latest month's value from the stream and its change from the month before."""
-    return fd.latest_with_previous(read_latest(spark, ingest_feed_stream(spark, base_dir, sinks=("latest",))))
+    """Per series and indicator, the latest month's value and its change from the month before, kept in stream state."""
+    paths = feed_stream_paths(spark, "latest_kpis", base_dir)
+    run_latest_kpis(spark, table_path(base_dir, "feed_cells"), read_catalog(spark, base_dir), paths, FILES_PER_BATCH)
+    return read_latest_kpis(spark, paths)
 
 
 def stream_feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import feed as fd
 from panelcast.sources import read_catalog, read_feed_cells
 from panelcast.streaming.feed_ingest import FeedIngestPaths, read_cells, read_latest, read_quarantine, run_feed_ingest
+from panelcast.streaming.latest_kpis import read_latest_kpis, run_latest_kpis
 
 
 def _sorted(df, keys):
@@ -45,9 +46,11 @@ def test_stream_resumes_and_matches_batch(spark, root, tmp_path):
     for wave in (1, 2, 3):
         stage(wave)
     run_feed_ingest(spark, str(staged), catalog, paths, max_files_per_trigger=1)
+    run_latest_kpis(spark, str(staged), catalog, paths, max_files_per_trigger=2)
     for wave in (4, 5, 6):
         stage(wave)
     run_feed_ingest(spark, str(staged), catalog, paths, max_files_per_trigger=1)
+    run_latest_kpis(spark, str(staged), catalog, paths)
 
     parsed = fd.parse_cells(fd.distinct_cells(cells), catalog)
     keys = ["series_id", "indicator", "month"]
@@ -59,4 +62,21 @@ def test_stream_resumes_and_matches_batch(spark, root, tmp_path):
     pd.testing.assert_frame_equal(
         _sorted(fd.batch_quality(read_cells(spark, paths)), qkeys), _sorted(fd.batch_quality(parsed), qkeys), check_dtype=False
     )
+    kpi_keys = ["series_id", "indicator"]
+    pd.testing.assert_frame_equal(
+        _sorted(read_latest_kpis(spark, paths), kpi_keys), _sorted(fd.latest_with_previous(fd.latest_valid_cells(parsed)), kpi_keys), check_dtype=False
+    )
     assert read_quarantine(spark, paths).count() == fd.quarantine_rows(parsed).count()
+
+
+def test_late_cells_correct_the_kpis(spark, root, tmp_path):
+    """Made-up cells: a month arrives, then an earlier one, then a withdrawal of the last."""
+    catalog = read_catalog(spark, f"{root}/sf0.001")
+    paths = FeedIngestPaths(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ckpt"))
+    seen = []
+    for k, (period, value) in enumerate([("2024-03", "7"), ("2024-01", "5"), ("2024-03", "n/a"), ("2024-01", "..")]):
+        row = spark.createDataFrame([(k, k, "S", "usd", period, value, f"2024-05-0{k + 1}")], "cell_id long, batch_id long, series_id string, indicator string, period string, value string, at string")
+        row.select("cell_id", "batch_id", "series_id", "indicator", "period", "value", F.col("at").cast("timestamp").alias("received_at")).write.mode("append").parquet(str(tmp_path / "feed"))
+        run_latest_kpis(spark, str(tmp_path / "feed"), catalog, paths)
+        seen.append([(str(r["month"]), r["value"], r["change"]) for r in read_latest_kpis(spark, paths).collect()])
+    assert seen == [[("2024-03-01", 7.0, None)], [("2024-03-01", 7.0, 2.0)], [("2024-01-01", 5.0, None)], []]
