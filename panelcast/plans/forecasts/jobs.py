@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,28 +207,18 @@ def blend_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.blend(load_forecasts(spark, base_dir), PIPELINE_WEIGHTS, ["lower", "upper"]).select(*STEP, "lower", "upper")
 
 
-def dynamic_weights(spark: SparkSession, base_dir: str, window: int = 3) -> DataFrame:
-    """Blend weights from recency-weighted absolute errors of the last ``window`` complete steps.
+def accuracy_weights(steps: DataFrame, group: list[str], window: int = 3) -> DataFrame:
+    """Member weights per ``group`` from its complete ``steps``, which have the actual and one column for each member.
 
-    A member's score is the mean of ``w_i·|actual − prediction|`` over the
-    last steps where the actual and all members' predictions exist; weights
-    are the normalised inverse scores, and members with a zero score share
-    all the weight.
+    A member's score is the mean of ``w_i·|actual − prediction|`` over the last
+    ``window`` steps, with recency weights ``w_i``; weights are the normalised
+    inverse scores, and members with a zero score share all the weight.
     """
-    f = load_forecasts(spark, base_dir).where(F.col("model").isin(list(MEMBERS)))
-    group = ["series_id", "target", "origin"]
-    wide = f.groupBy(*STEP).agg(
-        F.max("actual").alias("actual"), *[F.max(F.when(F.col("model") == m, F.col("prediction"))).alias(m) for m in MEMBERS]
-    )
-    all_present = F.col("actual").isNotNull()
-    for m in MEMBERS:
-        all_present = all_present & F.col(m).isNotNull()
-    complete = wide.where(all_present)
     w = Window.partitionBy(*group).orderBy("step")
     i = F.row_number().over(w)
     n = F.count("*").over(Window.partitionBy(*group))
     recency = F.lit(0.5) + F.lit(0.5) * (i - F.lit(1)) / F.greatest(n - F.lit(1), F.lit(1))
-    tagged = complete.withColumns({"_rw": recency, "_back": n - i + F.lit(1)}).where(F.col("_back") <= window)
+    tagged = steps.withColumns({"_rw": recency, "_back": n - i + F.lit(1)}).where(F.col("_back") <= window)
     scores = tagged.groupBy(*group).agg(
         *[F.avg(F.col("_rw") * F.abs(F.col("actual") - F.col(m))).alias(m) for m in MEMBERS]
     )
@@ -243,6 +233,56 @@ def dynamic_weights(spark: SparkSession, base_dir: str, window: int = 3) -> Data
     return long.select(*group, "model", weight.alias("weight"))
 
 
+def complete_steps(forecasts: DataFrame) -> DataFrame:
+    """The steps with an actual and a prediction of every member, one column for each."""
+    wide = forecasts.groupBy(*STEP).agg(
+        F.max("target_date").alias("target_date"), F.max("actual").alias("actual"),
+        *[F.max(F.when(F.col("model") == m, F.col("prediction"))).alias(m) for m in MEMBERS],
+    )
+    return wide.dropna(subset=["actual", *MEMBERS])
+
+
+def dynamic_weights(spark: SparkSession, base_dir: str, window: int = 3) -> DataFrame:
+    """Blend weights from recency-weighted absolute errors of the last ``window`` complete steps of each forecast."""
+    members = load_forecasts(spark, base_dir).where(F.col("model").isin(list(MEMBERS)))
+    return accuracy_weights(complete_steps(members), ["series_id", "target", "origin"], window)
+
+
+def blend_weight_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of the blend with weights learned from the forecast before, with the fixed weights and with equal ones.
+
+    Weights are learned from the latest earlier forecast of the series and
+    target that had realised steps by the month of this one's origin, and from
+    those steps alone.
+    """
+    steps = complete_steps(load_forecasts(spark, base_dir))
+    key = ["series_id", "target", "origin"]
+    origins = steps.select(*key).distinct()
+    earlier = steps.withColumnRenamed("origin", "learned_from").join(origins, ["series_id", "target"])
+    earlier = earlier.where((F.col("learned_from") < F.col("origin")) & (F.col("target_date") <= F.last_day("origin")))
+    latest = F.max("learned_from").over(Window.partitionBy(*key))
+    known = earlier.withColumn("_latest", latest).where("learned_from = _latest")
+    learned = accuracy_weights(known, [*key, "learned_from"]).groupBy(*key, "learned_from").agg(
+        *[F.max(F.when(F.col("model") == m, F.col("weight"))).alias(f"{m}_weight") for m in MEMBERS]
+    )
+    learned = learned.join(known.groupBy(*key).agg(F.count("*").alias("n_learned")), key)
+
+    def scheme(name: str, weights: list) -> Column:
+        return F.struct(F.lit(name).alias("scheme"), *[w.alias(f"{m}_weight") for m, w in zip(MEMBERS, weights)])
+
+    schemes = F.array(
+        scheme("dynamic", [F.col(f"{m}_weight") for m in MEMBERS]),
+        scheme("fixed", [F.lit(PIPELINE_WEIGHTS[m]) for m in MEMBERS]),
+        scheme("equal", [F.lit(1.0) / F.lit(float(len(MEMBERS)))] * len(MEMBERS)),
+    )
+    tried = steps.join(learned.select(*key, "learned_from", "n_learned", F.inline(schemes)), key)
+    error = F.col("actual") - sum((F.col(f"{m}_weight") * F.col(m) for m in MEMBERS), F.lit(0.0))
+    weights = [f"{m}_weight" for m in MEMBERS]
+    scored = tried.groupBy(*key, "scheme", "learned_from", "n_learned", *weights).agg(F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"))
+    fixed = F.max(F.when(F.col("scheme") == "fixed", F.col("rmse"))).over(Window.partitionBy(*key))
+    return scored.withColumn("gain_pct", F.lit(100.0) * (F.lit(1.0) - F.try_divide("rmse", fixed)))
+
+
 def volatility_clamp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's predictions with step changes limited by the volatility of earlier clamped values."""
     return fc.volatility_clamp(load_forecasts(spark, base_dir)).select(*RUN, F.col("step").cast("int").alias("step"), "prediction", "clamped")

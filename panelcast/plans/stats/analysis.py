@@ -15,9 +15,8 @@ START, END = "2019-01-01", "2023-12-01"
 VIEW_LEVELS = ("overall_index", "food_and_beverage", "non_food_and_services", "wholesale_price_index", "broad_money_m2", "indian_cpi")
 
 
-def features_in_date_range(spark: SparkSession, base_dir: str, start: str = START, end: str = END) -> DataFrame:
-    """Changes, lags and rolling terms of the whole history, cut to the dates ``start`` to ``end`` at the very end."""
-    panel = load_panel(spark, base_dir, value_cols=VIEW_LEVELS, carry_cols=())
+def view_features(panel: DataFrame) -> DataFrame:
+    """The analysis pages' ten columns over a panel's whole history: changes, a lag and rolling terms, filled per series."""
     moms = [f"{c}_mom" for c in VIEW_LEVELS]
     df = panel.withColumns({**feat.change_columns(VIEW_LEVELS), **feat.change_columns(["overall_index"], mom=False, yoy=True)})
     df = df.withColumns(
@@ -28,7 +27,12 @@ def features_in_date_range(spark: SparkSession, base_dir: str, start: str = STAR
         }
     )
     cols = [moms[0], "overall_index_yoy", *moms[1:], f"{TARGET}_lag_12", f"{TARGET}_ma6", f"{TARGET}_vol6"]
-    return filter_date_range(feat.fill_forward_backward(df.select("series_id", "date", *cols), cols), start, end)
+    return feat.fill_forward_backward(df.select("series_id", "date", *cols), cols)
+
+
+def features_in_date_range(spark: SparkSession, base_dir: str, start: str = START, end: str = END) -> DataFrame:
+    """Changes, lags and rolling terms of the whole history, cut to the dates ``start`` to ``end`` at the very end."""
+    return filter_date_range(view_features(load_panel(spark, base_dir, value_cols=VIEW_LEVELS, carry_cols=())), start, end)
 
 
 def analysis_page_report(spark: SparkSession, base_dir: str, start: str = START, end: str = END) -> DataFrame:
