@@ -34,10 +34,10 @@ def sliced(df: DataFrame, text: str = "text", slice_bytes: int = 6 << 20) -> tup
     return df.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.lit("slice")), F.lit(count))), max(0, (count - 1).bit_length())
 
 
-def parts(table: pa.Table, text: str = "text") -> Iterator[pa.Array]:
-    """A slice's texts in ranges of about a megabyte."""
+def parts(table: pa.Table, text: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+    """A slice's texts in ranges of about ``max_bytes``."""
     for batch in table.select([text]).combine_chunks().to_batches():
-        for part in slices(batch, text):
+        for part in slices(batch, text, max_bytes):
             yield part.column(0)
 
 

@@ -38,8 +38,8 @@ class _Part:
         self.starts = self.ends = self.cover = self.around = np.zeros(0, np.int64)
         if n <= 0:
             return
-        self.hasher = SpanHasher(BYTE_CODES[self.data])
-        opening = self.hasher.windows(_OPENING)
+        hasher = SpanHasher(BYTE_CODES[self.data])
+        opening = hasher.windows(_OPENING)
         least = (opening & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(opening), dtype=np.uint64)
         width, places = 1, length - _OPENING + 1
         while 2 * width <= places:
@@ -56,7 +56,7 @@ class _Part:
         self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         at = cover[self.starts]
         self.cover = opening[at]
-        self.around = self.hasher(self.starts, self.ends + length - 1) ^ mix((at - self.starts).astype(np.uint64))
+        self.around = hasher(self.starts, self.ends + length - 1) ^ mix((at - self.starts).astype(np.uint64))
 
     def passages(self, runs: np.ndarray) -> np.ndarray:
         """Where the passages of the given runs start."""
@@ -65,7 +65,8 @@ class _Part:
         return np.arange(len(shift)) + shift
 
     def hashes(self, at: np.ndarray) -> np.ndarray:
-        return self.hasher(at, at + self.length) if len(at) else np.zeros(0, np.uint64)
+        """Hashes of the passages at the given places; the running sums behind them are made anew, since they take eight times the text."""
+        return SpanHasher(BYTE_CODES[self.data])(at, at + self.length) if len(at) else np.zeros(0, np.uint64)
 
 
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +109,7 @@ class _Slice:
     """A slice's cover suffixes, each different surroundings once and in sorted order."""
 
     def __init__(self, table: pa.Table, length: int):
-        self.parts = [_Part(p, length) for p in parts(table)]
+        self.parts = [_Part(p, length) for p in parts(table, max_bytes=1 << 18)]
         cover = np.concatenate([np.zeros(0, np.uint64), *(p.cover.astype(np.uint64) for p in self.parts)])
         around = np.concatenate([np.zeros(0, np.uint64), *(p.around.astype(np.uint64) for p in self.parts)])
         order, new = _groups(cover, around)
