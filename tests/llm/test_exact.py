@@ -169,6 +169,18 @@ def test_a_leak_is_found_behind_a_better_placed_partial_quote(spark):
     assert [r["doc_id"] for r in find_leaks(frame(spark, [text, partial, *(" ".join(words(100)) for _ in range(60))]), benchmark).collect()] == [0]
 
 
+def test_copies_of_items_of_any_length_are_found(spark):
+    """Made-up items of 1 to 1,000 words, some of words that the texts use all the time."""
+    rng = random.Random(10)
+    words = lambda n: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)]
+    usual = words(30)
+    items = [words(n) for n in (1, 2, 3, 5, 9, 15, 16, 30, 400, 500, 700, 1000)] + [rng.sample(usual, 6), usual[:12]]
+    texts = [words(70) + item + words(70) for item in items] + [words(60) + usual[::-1] + words(60) for _ in range(80)]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()}
+    assert found == {(k, k) for k in range(len(items))}
+
+
 def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
     """Made-up rows: one delivered twice, copies with different ids, and copies without any."""
     a, b, c, d = (prose(k, 80) for k in range(300, 304))
