@@ -39,21 +39,28 @@ _SELF_CLOSING = {"li": ("li",), "tr": ("td", "th", "tr"), "td": ("td", "th"), "t
 _HOLDERS = frozenset("article main section div td body html blockquote".split())
 
 #: Elements, and words in class, id or role, that declare a part of a page not to be its article.
-_OTHER_PARTS = frozenset("head nav footer aside form button select menu dialog label".split())
+_OTHER_PARTS = frozenset("head nav footer aside form button select menu dialog".split())
 _OTHER_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|replies|cookies?|consent|disclaimer|footer|header|masthead|menu|nav\w*|"
-    r"newsletter|notices?|popup|modal|promo\w*|recommend\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banners?|breadcrumbs?|comments?(?![_-]on\b)|replies|cookies?|consent|disclaimer|footer|header|masthead|menu|nav\w*|"
+    r"newsletter|notices?|popup|modal|promo\w*|recommend\w*|related|respond|sidebar|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Words that name another part only around text that reads like none of the article.
+_UNSURE_WORDS = re.compile(r"(?:^|[\s_-])(?:share|sharing|social)(?:$|[\s_-])", re.I)
+#: Elements too small to be a part of a page: their names say what their text is about.
+_SMALL = frozenset("h1 h2 h3 h4 h5 h6 p a b i em strong span code q cite label td th figcaption caption".split())
 
 
 class _Node:
-    """An element; ``dropped`` if a tag declares it another part of the page, ``named`` if its own class, id or role does."""
+    """An element; ``dropped`` if a tag declares it another part of the page, ``named`` if its own class, id or role does.
 
-    __slots__ = ("name", "path", "parent", "dropped", "named")
+    ``unsure`` marks a name that counts only if the element holds no content.
+    """
+
+    __slots__ = ("name", "path", "parent", "dropped", "named", "unsure")
 
-    def __init__(self, name: str, label: str, parent: _Node | None, dropped: bool, named: bool = False):
-        self.name, self.parent, self.dropped, self.named = name, parent, dropped, named
+    def __init__(self, name: str, label: str, parent: _Node | None, dropped: bool, named: bool = False, unsure: bool = False):
+        self.name, self.parent, self.dropped, self.named, self.unsure = name, parent, dropped, named, unsure
         self.path = f"{parent.path if parent else ''}/{label}"
 
 
@@ -86,10 +93,12 @@ def _text_nodes(page: str) -> list[tuple[_Node, str]]:
             words = " ".join(filter(None, (x for m in _NAMES.findall(token["rest"]) for x in m)))
             outer_header = name == "header" and not re.search("/(?:article|main)", node.path)
             other = node.dropped or name in _OTHER_PARTS or outer_header
-            named = bool(words and name not in ("body", "html", "article", "main") and _OTHER_WORDS.search(words))
+            telling = words if name not in _SMALL and name not in ("body", "html", "article", "main") else ""
+            unsure = not _OTHER_WORDS.search(telling) and bool(_UNSURE_WORDS.search(telling))
+            named = unsure or bool(_OTHER_WORDS.search(telling))
             if name == "article" and re.search(r"comment|reply", words, re.I):
                 named = True
-            node = _Node(name, f"{name}.{words}" if words else name, node, other, named)
+            node = _Node(name, f"{name}.{words}" if words else name, node, other, named, unsure)
     if at < len(page):
         found.append((node, html.unescape(page[at:])))
     return found
@@ -148,7 +157,7 @@ def _without_named_parts(nodes: list[tuple[_Node, str]], threshold: float, most:
     total, clear = sum(size for _, size in content), sum(size for n, size in content if not in_named(n))
     held = _held(content)
     for n, size in held.items():
-        if n.named and size >= most * total:
+        if n.named and (n.unsure or size >= most * total):
             n.named = False
         if n.name in ("article", "main") and size > clear:
             up: _Node | None = n
