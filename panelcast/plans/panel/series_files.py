@@ -1,4 +1,4 @@
-"""Indicator CSV files, delivered as a table of lines, read into typed rows."""
+"""Indicator CSV files, delivered as a table of lines or in folders, read into typed rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.feed import DATE_PATTERN, parse_number, strip
+from panelcast.sources.series_files import SeriesFiles
 from panelcast.sources.tables import read_table
 
 FILE_INDICATORS = (
@@ -37,9 +38,24 @@ def scan_series_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     chosen = lines.withColumns(header).where(
         (F.col("line_no") > 1) & (F.col("folder") == F.when(F.col("processed").isNotNull(), "processed").when(F.col("raw").isNotNull(), "raw"))
     )
-    rows = chosen.select(
-        "series_id", "line_no", "folder", csv_fields(F.coalesce("processed", "raw")).alias("names"), csv_fields(F.col("line")).alias("fields")
-    )
+    return typed_lines(chosen.withColumn("header", F.coalesce("processed", "raw")))
+
+
+def read_series_folders(spark: SparkSession, processed: str, raw: str) -> DataFrame:
+    """Like :func:`scan_series_csv`, from two folders of files named ``<series_id>.csv``.
+
+    The file of a series is chosen when the read is planned, so nothing is shuffled.
+    A filter on ``series_id`` opens only the files it names; Spark's setting for that
+    is turned on for the session, since plans are made later.
+    """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(SeriesFiles)
+    return typed_lines(spark.read.format("series_files").options(processed=processed, raw=raw).load())
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """``series_id, line_no, folder``, the date and the indicators of each ``line`` with a real date, placed by ``header``."""
+    rows = lines.select("series_id", "line_no", "folder", csv_fields(F.col("header")).alias("names"), csv_fields(F.col("line")).alias("fields"))
 
     def field(name: str) -> Column:
         return F.get("fields", F.array_position("names", name).cast("int") - 1)
