@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.samples import bucket
 from panelcast.llm.text import BYTE_CODES, SpanHasher, lowered, row_numbers, runs, slices, text_bytes
 
 _STEP = 8
@@ -126,8 +125,8 @@ def _striped(values: np.ndarray, width: int = 1 << 16) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(range(len(cuts)), pa.int64()), pa.array([flat[c : c + width].tobytes() for c in cuts], pa.binary())], names=_STRIPES.names)
 
 
-def build_index(documents: DataFrame, ids: list, texts: list[str], sample_rows: int = 2_000, dimensions: int = 96) -> Index:
-    """Document frequencies from all documents; the decomposition from about ``sample_rows`` of them and all items."""
+def build_index(documents: DataFrame, ids: list, texts: list[str], dimensions: int = 96) -> Index:
+    """Document frequencies and the decomposition, both from all documents and all items."""
     tokens, bounds = _tokens(pa.array(texts, pa.string()))
     words = np.unique(tokens)
     n_words = len(words)
@@ -172,18 +171,21 @@ def build_index(documents: DataFrame, ids: list, texts: list[str], sample_rows:
                 cells, n = np.unique(group[known] * np.int64(n_words) + places[known], return_counts=True)
                 rows_at, words_at = cells // n_words, cells % n_words
                 values = n * idf[words_at] / np.sqrt(norms[rows_at])
-                dense = np.zeros((256, n_words))
-                for low in range(0, len(starts), 256):
-                    x, y = np.searchsorted(rows_at, [low, low + 256])
-                    dense[:] = 0
-                    dense[rows_at[x:y] - low, words_at[x:y]] = values[x:y]
-                    total += dense.T @ (dense @ probe)
+                for low in range(0, len(starts), 1024):
+                    x, y = np.searchsorted(rows_at, [low, low + 1024])
+                    if x < y:
+                        row, word, value = rows_at[x:y], words_at[x:y], values[x:y, None]
+                        firsts = np.flatnonzero(np.diff(row, prepend=-1))
+                        projected = np.add.reduceat(value * probe[word], firsts)[np.cumsum(np.diff(row, prepend=-1) > 0) - 1]
+                        by_word = np.argsort(word, kind="stable")
+                        firsts = np.flatnonzero(np.diff(word[by_word], prepend=-1))
+                        total[word[by_word][firsts]] += np.add.reduceat((value * projected)[by_word], firsts)
                 passages += len(starts)
         yield _striped(np.append(total.ravel(), passages))
 
-    share = min(1 << 20, int((1 << 20) * sample_rows / rows) + 1)
-    sample = documents.where(bucket(F.col("doc_id"), "passages") < share).select("text").coalesce(16)
-    summed = _sum_rows(sample.mapInArrow(project, _STRIPES), n_words * dimensions + 1)
+    # Each task sends a whole projection, so their number is tied to the cluster, not to the corpus.
+    tasks = 4 * documents.sparkSession.sparkContext.defaultParallelism
+    summed = _sum_rows(documents.select("text").coalesce(tasks).mapInArrow(project, _STRIPES), n_words * dimensions + 1)
     passages = max(1.0, summed[-1])
     corpus = summed[:-1].reshape(n_words, dimensions) / passages
     own = item_rows.T @ (item_rows @ probe) / len(owners)
