@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_one_of_each_group
 from panelcast.llm.bpe import WordBpe, decode, encode, read_vocabulary
 from panelcast.llm.components import connected_components
-from panelcast.llm.decontamination import find_leaks
+from panelcast.llm.decontamination import build_index, find_leaks
 from panelcast.llm.importance import smallest_kept_key
 from panelcast.llm.language_model import score_texts
 from panelcast.llm.quality_rules import text_statistics
@@ -156,6 +156,14 @@ def test_leaks_are_found_among_many_items(spark):
     assert found == {(k, 20 * k) for k in range(100)}
 
 
+def test_the_latent_space_of_the_benchmark_comes_from_all_documents(spark):
+    """Under other ids, the same documents (made up for the test) give the same space."""
+    texts = [" ".join(f"w{(i * k) % 97}" for k in range(1, 40)) for i in range(6_000)]
+    items = [" ".join(f"w{(i + 7 * k) % 97}" for k in range(20)) for i in range(8)]
+    one, other = (build_index(frame(spark, texts).withColumn("doc_id", F.col("doc_id") + shift), list(range(8)), items, dimensions=6) for shift in (0, 10_000))
+    assert np.allclose(one.groups[0].weights, other.groups[0].weights, atol=1e-5)
+
+
 def test_a_leak_is_found_behind_a_better_placed_partial_quote(spark):
     """The question alone fills whole passages; the reworded item, further on, is less similar.  All words are made up."""
     rng = random.Random(9)
