@@ -33,6 +33,8 @@ _RARE = 7.0
 _PIECE = 128
 #: Pieces whose weights form one dense table.
 _GROUP = 256
+#: Most frequent benchmark words, which make up most of a passage: their weights are multiplied as dense tables.
+_DENSE = 1024
 _WORD = np.zeros(256, bool)
 _WORD[48:58] = _WORD[65:91] = _WORD[97:123] = _WORD[128:] = True
 _SENTENCE = re.compile(r"(?<=[.?!:])\s+")
@@ -125,6 +127,32 @@ def _striped(values: np.ndarray, width: int = 1 << 16) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(range(len(cuts)), pa.int64()), pa.array([flat[c : c + width].tobytes() for c in cuts], pa.binary())], names=_STRIPES.names)
 
 
+def _add_projected(total: np.ndarray, rows: np.ndarray, words: np.ndarray, values: np.ndarray, probe: np.ndarray, often: np.ndarray) -> None:
+    """Add ``V.T @ (V @ probe)`` to ``total``, for the matrix ``V`` with these values, sorted by row; those of one cell add up.
+
+    The columns of the words in ``often`` are multiplied as dense tables, all others value by value.
+    """
+    column = np.full(len(probe), -1)
+    column[often] = np.arange(len(often))
+    column = column[words]
+    n_rows = int(rows[-1]) + 1 if len(rows) else 0
+    for low in range(0, n_rows, 512):
+        size = min(512, n_rows - low)
+        here = np.arange(*np.searchsorted(rows, [low, low + size]))
+        at = here[column[here] >= 0]
+        table = np.bincount((rows[at] - low) * len(often) + column[at], values[at], size * len(often)).reshape(size, -1).astype(np.float32)
+        projected = table @ probe[often]
+        at = here[column[here] < 0]
+        if len(at):
+            row, word, value = rows[at] - low, words[at], values[at, None]
+            firsts = np.flatnonzero(np.diff(row, prepend=-1))
+            projected[row[firsts]] += np.add.reduceat(value * probe[word], firsts)
+            by_word = np.argsort(word, kind="stable")
+            firsts = np.flatnonzero(np.diff(word[by_word], prepend=-1))
+            total[word[by_word][firsts]] += np.add.reduceat(value[by_word] * projected[row[by_word]], firsts)
+        total[often] += table.T @ projected
+
+
 def build_index(documents: DataFrame, ids: list, texts: list[str], dimensions: int = 96) -> Index:
     """Document frequencies and the decomposition, both from all documents and all items."""
     tokens, bounds = _tokens(pa.array(texts, pa.string()))
@@ -155,6 +183,7 @@ def build_index(documents: DataFrame, ids: list, texts: list[str], dimensions: i
     item_rows /= np.maximum(np.linalg.norm(item_rows, axis=1, keepdims=True), 1e-12)
     dimensions = min(dimensions, n_words)
     probe = np.random.default_rng(3).normal(size=(n_words, dimensions))
+    probe32, often = probe.astype(np.float32), np.argsort(-counts[:-1], kind="stable")[:_DENSE]
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, passages = np.zeros((n_words, dimensions)), 0
@@ -166,20 +195,10 @@ def build_index(documents: DataFrame, ids: list, texts: list[str], dimensions: i
                 places = _places(words, own)
                 starts = np.unique(np.concatenate([own_bounds[:-1][np.diff(own_bounds) > 0], np.arange(0, len(own), 6 * _STEP)]))
                 group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(own))))
-                norms = np.add.reduceat(idf[places] ** 2, starts)
-                known = places < n_words
-                cells, n = np.unique(group[known] * np.int64(n_words) + places[known], return_counts=True)
-                rows_at, words_at = cells // n_words, cells % n_words
-                values = n * idf[words_at] / np.sqrt(norms[rows_at])
-                for low in range(0, len(starts), 1024):
-                    x, y = np.searchsorted(rows_at, [low, low + 1024])
-                    if x < y:
-                        row, word, value = rows_at[x:y], words_at[x:y], values[x:y, None]
-                        firsts = np.flatnonzero(np.diff(row, prepend=-1))
-                        projected = np.add.reduceat(value * probe[word], firsts)[np.cumsum(np.diff(row, prepend=-1) > 0) - 1]
-                        by_word = np.argsort(word, kind="stable")
-                        firsts = np.flatnonzero(np.diff(word[by_word], prepend=-1))
-                        total[word[by_word][firsts]] += np.add.reduceat((value * projected)[by_word], firsts)
+                norms = np.sqrt(np.add.reduceat(idf[places] ** 2, starts))
+                known = np.flatnonzero(places < n_words)
+                rows_at, words_at = group[known], places[known]
+                _add_projected(total, rows_at, words_at, (idf[words_at] / norms[rows_at]).astype(np.float32), probe32, often)
                 passages += len(starts)
         yield _striped(np.append(total.ravel(), passages))
 

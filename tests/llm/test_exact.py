@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_one_of_each_group
 from panelcast.llm.bpe import WordBpe, decode, encode, read_vocabulary
 from panelcast.llm.components import connected_components
-from panelcast.llm.decontamination import build_index, find_leaks
+from panelcast.llm.decontamination import _add_projected, build_index, find_leaks
 from panelcast.llm.importance import smallest_kept_key
 from panelcast.llm.language_model import score_texts
 from panelcast.llm.quality_rules import text_statistics
@@ -156,6 +156,18 @@ def test_leaks_are_found_among_many_items(spark):
     assert found == {(k, 20 * k) for k in range(100)}
 
 
+def test_frequent_and_rare_words_are_projected_alike():
+    draw = np.random.default_rng(5)
+    rows, words = np.sort(draw.integers(0, 1200, 9000)), draw.integers(0, 40, 9000)
+    values, probe = draw.random(9000).astype(np.float32), draw.normal(size=(40, 6)).astype(np.float32)
+    matrix = np.zeros((1200, 40))
+    np.add.at(matrix, (rows, words), values)
+    for often in ([7], [3, 0, 21], range(40)):
+        total = np.ones((40, 6))
+        _add_projected(total, rows, words, values, probe, np.array(often))
+        np.testing.assert_allclose(total, 1 + matrix.T @ (matrix @ probe), rtol=1e-4, atol=1e-2)
+
+
 def test_the_latent_space_of_the_benchmark_comes_from_all_documents(spark):
     """Under other ids, the same documents (made up for the test) give the same space."""
     texts = [" ".join(f"w{(i * k) % 97}" for k in range(1, 40)) for i in range(6_000)]
