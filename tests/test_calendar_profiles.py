@@ -9,7 +9,7 @@ from panelcast.plans.stats import jobs
 from panelcast.sources.tables import MONTHS_SCHEMA
 
 
-@pytest.mark.parametrize("period", ["month"])
+@pytest.mark.parametrize("period", ["month", "year"])
 def test_profile_groups_of_a_series_stay_in_one_task(spark, tmp_path, period):
     """Only panel rows are moved between tasks, never the rows for each indicator."""
     rows = [(k, "A", "X", dt.date(2020 + k, 1, 31), dt.datetime(2024, 1, 1), *[float(k)] * (len(MONTHS_SCHEMA) - 5)) for k in range(3)]
