@@ -81,7 +81,7 @@ def stream_feed_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_latest_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series and indicator, the latest month's value and its change from the month before, kept in stream state."""
-    paths = feed_stream_paths(spark, "latest_kpis", base_dir)
+    paths = feed_stream_paths(spark, "latest_kpis_by_series", base_dir)
     run_latest_kpis(spark, table_path(base_dir, "feed_cells"), read_catalog(spark, base_dir), paths, FILES_PER_BATCH)
     return read_latest_kpis(spark, paths)
 

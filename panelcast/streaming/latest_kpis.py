@@ -1,9 +1,10 @@
 """The latest value of every series and indicator, kept in stream state.
 
-The state of a series and indicator holds its latest valid cell for each month,
-at most one entry for every month of the panel's span.  Each micro-batch merges its
-cells into the states that they touch and sends on those KPIs alone, so a late
-cell corrects a KPI, or an earlier month's value, without a look at the rest.
+The state of a series holds, for each indicator, the latest valid cell of each month:
+at most one entry for every indicator and month of the panel's span.  Each
+micro-batch merges its cells into the series that they touch and sends on the KPIs
+of their indicators alone, so a late cell corrects a KPI, or an earlier month's
+value, without a look at the rest.
 """
 
 from __future__ import annotations
@@ -19,21 +20,32 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from panelcast.operators.feed import parse_cells
 from panelcast.streaming.feed_ingest import FeedIngestPaths, feed_stream
 
-STATE = "months array<bigint>, received array<bigint>, cells array<bigint>, numbers array<double>"
+STATE = "indicators array<string>, places array<bigint>, months array<bigint>, received array<bigint>, cells array<bigint>, numbers array<double>"
 KPI = "series_id string, indicator string, month bigint, value double, prev_month bigint, prev_value double"
 
 
 def merge_cells(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest cell of each month; send the last month with a number, and the one before it."""
-    known = [np.array(x, float if k == 3 else np.int64) for k, x in enumerate(state.get)] if state.exists else [np.zeros(0)] * 4
-    parts = [[b[c].to_numpy() for c in ("month", "received", "cell_id", "number")] for b in batches]
-    months, received, cells, numbers = (np.concatenate(x) for x in zip(known, *parts))
-    order = np.lexsort((cells, received, months))
-    last = order[np.append(months[order][1:] != months[order][:-1], True)]
-    state.update((months[last].astype(int).tolist(), received[last].astype(int).tolist(), cells[last].astype(int).tolist(), numbers[last].astype(float).tolist()))
-    shown = last[~np.isnan(numbers[last].astype(float))][::-1][:2]
-    pairs = [(int(months[k]), float(numbers[k])) for k in shown] + [(None, None)] * 2
-    yield pd.DataFrame([(*key, *pairs[0], *pairs[1])], columns=["series_id", "indicator", "month", "value", "prev_month", "prev_value"]).astype({"month": "Int64", "prev_month": "Int64", "value": float, "prev_value": float})
+    """Keep the latest cell of each indicator and month; send each indicator's last month with a number, and the one before it."""
+    names, *known = state.get if state.exists else [[]] * 6
+    cells = pd.concat(batches)
+    codes, found = pd.factorize(cells["indicator"])
+    names = list(dict.fromkeys([*names, *found]))
+    touched = np.array([names.index(x) for x in found])
+    new = [touched[codes], *(cells[c].to_numpy() for c in ("month", "received", "cell_id", "number"))]
+    types = [np.int64] * 4 + [float]
+    places, months, received, ids, numbers = (np.concatenate([np.array(a, t), b.astype(t)]) for a, b, t in zip(known, new, types))
+    order = np.lexsort((ids, received, months, places))
+    changes = (places[order][1:] != places[order][:-1]) | (months[order][1:] != months[order][:-1])
+    last = order[np.append(changes, True)]
+    state.update((names, *(x[last].tolist() for x in (places, months, received, ids, numbers))))
+    shown = last[~np.isnan(numbers[last])]
+    starts, ends = (np.searchsorted(places[shown], touched, side) for side in ("left", "right"))
+    rows = []
+    for name, start, end in zip(found, starts, ends):
+        pairs = [(int(months[k]), float(numbers[k])) for k in shown[start:end][::-1][:2]] + [(None, None)] * 2
+        rows.append((*key, name, *pairs[0], *pairs[1]))
+    out = pd.DataFrame(rows, columns=["series_id", "indicator", "month", "value", "prev_month", "prev_value"])
+    yield out.astype({"month": "Int64", "prev_month": "Int64", "value": float, "prev_value": float})
 
 
 def run_latest_kpis(spark: SparkSession, source: str, catalog: DataFrame, paths: FeedIngestPaths, max_files_per_trigger: int | None = None) -> None:
@@ -43,7 +55,7 @@ def run_latest_kpis(spark: SparkSession, source: str, catalog: DataFrame, paths:
         "series_id", F.col("indicator_norm").alias("indicator"), F.unix_date("month").cast("long").alias("month"),
         F.unix_micros("received_at").alias("received"), "cell_id", "number",
     )
-    kpis = cells.groupBy("series_id", "indicator").applyInPandasWithState(merge_cells, KPI, STATE, "update", GroupStateTimeout.NoTimeout)
+    kpis = cells.groupBy("series_id").applyInPandasWithState(merge_cells, KPI, STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         batch.withColumn("batch", F.lit(number)).write.mode("append").parquet(f"{paths.output}/kpis")

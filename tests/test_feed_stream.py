@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import feed as fd
 from panelcast.sources import read_catalog, read_feed_cells
 from panelcast.streaming.feed_ingest import FeedIngestPaths, read_cells, read_latest, read_quarantine, run_feed_ingest
-from panelcast.streaming.latest_kpis import read_latest_kpis, run_latest_kpis
+from panelcast.streaming.latest_kpis import merge_cells, read_latest_kpis, run_latest_kpis
 
 
 def _sorted(df, keys):
@@ -80,3 +80,26 @@ def test_late_cells_correct_the_kpis(spark, root, tmp_path):
         run_latest_kpis(spark, str(tmp_path / "feed"), catalog, paths)
         seen.append([(str(r["month"]), r["value"], r["change"]) for r in read_latest_kpis(spark, paths).collect()])
     assert seen == [[("2024-03-01", 7.0, None)], [("2024-03-01", 7.0, 2.0)], [("2024-01-01", 5.0, None)], []]
+
+
+class _State:
+    """Keeps what the last call left, as a stream does."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_a_series_keeps_all_its_indicators_in_one_state():
+    state, kpis = _State(), []
+    for indicator, month, number in [(["usd", "gold", "usd"], [1, 1, 2], [1.0, 5.0, 3.0]), (["usd"], [1], [2.0]), (["gold"], [1], [None])]:
+        n = len(month)
+        cells = pd.DataFrame({"indicator": indicator, "month": month, "received": [len(kpis)] * n, "cell_id": range(n), "number": pd.Series(number, dtype=float)})
+        (out,) = merge_cells(("a",), iter([cells]), state)
+        kpis.append([tuple(None if pd.isna(x) else x for x in row) for row in out.itertuples(index=False)])
+    assert kpis == [
+        [("a", "usd", 2, 3.0, 1, 1.0), ("a", "gold", 1, 5.0, None, None)],
+        [("a", "usd", 2, 3.0, 1, 2.0)],
+        [("a", "gold", None, None, None, None)],
+    ]
