@@ -90,6 +90,16 @@ def profile(long: DataFrame, keys: Sequence[str], period: str, value: str = "val
     )
 
 
+def profile_columns(df: DataFrame, keys: Sequence[str], period: str, cols: Sequence[str], name: str = "indicator") -> DataFrame:
+    """:func:`profile` of each of ``cols``, named in ``name``.
+
+    Columns are unpivoted after they are summed up, so a task holds one group for each key
+    and period, not one for each column too.
+    """
+    found = [F.struct(F.lit(c).alias(name), F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std")) for c in cols]
+    return df.groupBy(*keys, period).agg(F.array(*found).alias("_found")).select(*keys, period, F.inline("_found"))
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation over rows where both sides exist; NULL for fewer than two or a constant side.
 

@@ -62,11 +62,10 @@ def summary_moments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _calendar_profile(spark: SparkSession, base_dir: str, period: str) -> DataFrame:
     panel = load_panel(spark, base_dir, carry_cols=())
-    # A series' months meet in one task before they are unpivoted, so that no other task holds groups of that series.
+    # A series' months meet in one task before they are summed up, so that no other task holds groups of that series.
     panel = panel.repartition(*KEYS)
     fn = {"month": F.month, "quarter": F.quarter, "year": F.year}[period]
-    long = stats.to_long(panel.withColumn(period, fn("date")), KEYS + [period], INDICATORS)
-    out = stats.profile(long, KEYS + ["indicator"], period)
+    out = stats.profile_columns(panel.withColumn(period, fn("date")), KEYS, period, INDICATORS)
     return out.select("series_id", "indicator", F.col(period).cast("int").alias(period), "n", "mean", "std")
 
 
